@@ -45,47 +45,51 @@ def quote_object(top: Column) -> Column:
 
 def to_double(text: Column) -> Column:
     """Converts provider text to a double; NULL when it is not a number."""
-    stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return (
-        F.when(~text.rlike(_DOUBLE_TEXT), F.lit(None).cast("double"))
-        .when(text.rlike(_NAN_TEXT), F.lit(float("nan")))
-        .when(text.rlike(_POS_INF_TEXT), F.lit(float("inf")))
-        .when(text.rlike(_NEG_INF_TEXT), F.lit(float("-inf")))
-        .otherwise(stripped.try_cast("double"))
-    )
+    stripped = F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
+    value = (F.when(stripped.isin("+nan", "-nan"), F.lit(float("nan")))
+             .otherwise(stripped.try_cast("double")))
+    return F.when(text.rlike(_DOUBLE_TEXT), value)
 
 
 def to_volume(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def parsed_fields(quote: Column) -> dict[str, Column]:
-    """Typed fields of a quote map; absent fields default, malformed ones are NULL."""
-    out: dict[str, Column] = {}
-    for name, key in DOUBLE_FIELDS.items():
-        out[name] = F.when(~F.map_contains_key(quote, key), F.lit(0.0)).otherwise(to_double(quote.getItem(key)))
-    out["volume"] = F.when(~F.map_contains_key(quote, VOLUME_FIELD), F.lit(0).cast("bigint")).otherwise(
-        to_volume(quote.getItem(VOLUME_FIELD)))
-    out["change_percent"] = F.when(~F.map_contains_key(quote, CHANGE_PERCENT_FIELD), F.lit("0%")).otherwise(
-        quote.getItem(CHANGE_PERCENT_FIELD))
-    return out
+NUMERIC_KEYS = dict(DOUBLE_FIELDS, volume=VOLUME_FIELD)
 
 
-def malformed_number(quote: Column, fields: dict[str, Column]) -> Column:
-    """True when any numeric field is present but did not convert."""
-    keys = dict(DOUBLE_FIELDS, volume=VOLUME_FIELD)
-    checks = [F.map_contains_key(quote, key) & fields[name].isNull() for name, key in keys.items()]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
+def field_texts(quote: Column) -> dict[str, Column]:
+    """Raw text of each numeric field (NULL when absent) and whether it is present."""
+    out = {}
+    for name, key in NUMERIC_KEYS.items():
+        out[f"_t_{name}"] = quote.getItem(key)
+        out[f"_h_{name}"] = F.map_contains_key(quote, key)
     return out
 
 
-def error_class(top: Column, quote: Column, fields: dict[str, Column]) -> Column:
+def converted(name: str) -> Column:
+    """Typed value of a staged field text: absent is 0, malformed is NULL."""
+    text, present = F.col(f"_t_{name}"), F.col(f"_h_{name}")
+    if name == "volume":
+        return F.when(~present, F.lit(0).cast("bigint")).otherwise(to_volume(text))
+    return F.when(~present, F.lit(0.0)).otherwise(to_double(text))
+
+
+def change_percent(quote: Column) -> Column:
+    return F.when(~F.map_contains_key(quote, CHANGE_PERCENT_FIELD), F.lit("0%")).otherwise(
+        quote.getItem(CHANGE_PERCENT_FIELD))
+
+
+def error_class(top: Column, quote: Column) -> Column:
+    """Error class from the staged columns ``_h_*`` (present) and ``_v_*`` (converted)."""
+    bad = None
+    for name in NUMERIC_KEYS:
+        b = F.col(f"_h_{name}") & F.col(f"_v_{name}").isNull()
+        bad = b if bad is None else bad | b
     return (
         F.when(top.isNull(), F.lit("parse_error"))
         .when(F.map_contains_key(top, "Error Message"), F.lit("api_error"))
         .when(F.map_contains_key(top, "Note"), F.lit("rate_limited"))
         .when(quote.isNull() | (F.size(quote) == 0), F.lit("no_quote"))
-        .when(malformed_number(quote, fields), F.lit("parse_error"))
+        .when(bad, F.lit("parse_error"))
     )
