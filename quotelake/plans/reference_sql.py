@@ -1,0 +1,215 @@
+"""DuckDB SQL that states what the analytic queries return, over views named like the input
+tables. The tests compare each query with its statement; it is a specification, not a code path."""
+
+from __future__ import annotations
+
+_ORDER = 'PARTITION BY symbol ORDER BY "timestamp", processed_at, price, volume'
+_P = "CASE WHEN isnan(price) THEN NULL ELSE price END"
+_UTC_DATE = "CAST(timezone('UTC', {c}) AS DATE)"
+
+
+# Fully identical rows are interchangeable, but every feature of one row must come from one
+# position; a materialized row id as the last sort key keeps all frames on the same order.
+_ORDER_ID = _ORDER + ", _rid"
+
+
+def _frame(n: int) -> str:
+    return f"OVER ({_ORDER_ID} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+DAILY_STATS_SQL = f"""
+SELECT symbol, {_UTC_DATE.format(c='"timestamp"')} AS date,
+       avg(p) AS avg_price, min(p) AS min_price, max(p) AS max_price, stddev_samp(p) AS volatility,
+       CAST(sum(volume) AS BIGINT) AS total_volume, count(*) AS data_points,
+       max(p) - min(p) AS daily_range, (max(p) - min(p)) / nullif(avg(p), 0) * 100 AS range_pct
+FROM (SELECT *, {_P} AS p FROM processed_quotes)
+GROUP BY 1, 2
+"""
+
+_FEATURES = ["price_lag_1", "price_lag_7", "volume_lag_1", "ma_7d", "ma_30d", "volatility_7d", "volatility_30d",
+             "volume_ma_7d", "volume_ma_30d", "price_momentum_7d", "price_change"]
+_KEEP = " AND ".join(
+    ["price IS NOT NULL AND NOT isnan(price)", "volume IS NOT NULL"]
+    + [f"{c} IS NOT NULL" + ("" if c == "volume_lag_1" else f" AND NOT isnan({c})") for c in _FEATURES])
+
+ML_FEATURES_SQL = f"""
+WITH q AS MATERIALIZED (SELECT *, row_number() OVER () AS _rid FROM processed_quotes),
+w AS (
+  SELECT *,
+    lag(price, 1) OVER ({_ORDER_ID}) AS price_lag_1,
+    lag(price, 7) OVER ({_ORDER_ID}) AS price_lag_7,
+    lag(volume, 1) OVER ({_ORDER_ID}) AS volume_lag_1,
+    avg(price) {_frame(7)} AS ma_7d,
+    avg(price) {_frame(30)} AS ma_30d,
+    stddev_samp(price) {_frame(7)} AS volatility_7d,
+    stddev_samp(price) {_frame(30)} AS volatility_30d,
+    avg(volume) {_frame(7)} AS volume_ma_7d,
+    avg(volume) {_frame(30)} AS volume_ma_30d
+  FROM q),
+f AS (SELECT *, (price - price_lag_7) / nullif(price_lag_7, 0) * 100 AS price_momentum_7d,
+             price - price_lag_1 AS price_change FROM w)
+SELECT symbol, "timestamp", price, volume, open, high, low, previous_close, change, price_change_pct,
+       ingestion_date, ingestion_hour, day_of_week, pipeline_version, processed_at, {", ".join(_FEATURES)}
+FROM f WHERE {_KEEP}
+"""
+_FEATURES_WITH_ID = ML_FEATURES_SQL.replace("FROM f WHERE", ", _rid FROM f WHERE")
+
+_RETURNS = f"""
+SELECT *, CASE WHEN p / nullif(prev, 0) > 0 THEN ln(p / nullif(prev, 0)) END AS log_return
+FROM (SELECT *, {_P} AS p, lag({_P}) OVER ({_ORDER}) AS prev FROM processed_quotes)
+"""
+
+LOG_RETURNS_SQL = f'SELECT symbol, "timestamp", processed_at, price, log_return FROM ({_RETURNS})'
+
+VOLATILITY_METRICS_SQL = f"""
+WITH r AS (SELECT *, {_UTC_DATE.format(c='"timestamp"')} AS date FROM ({_RETURNS})),
+a AS (
+  SELECT symbol, date, stddev_samp(log_return) AS daily_volatility,
+         (max(high) - min(low)) / nullif(avg(price), 0) * 100 AS intraday_range_pct,
+         avg(greatest(high - low, abs(high - previous_close), abs(low - previous_close))) AS atr_approx,
+         stddev_samp(volume) AS volume_volatility,
+         CAST(count(*) FILTER (WHERE abs(price_change_pct) > 1) AS BIGINT) AS large_moves_count
+  FROM r GROUP BY symbol, date)
+SELECT symbol, date, daily_volatility, intraday_range_pct, atr_approx, volume_volatility, large_moves_count,
+       daily_volatility * sqrt(252) AS annualized_volatility,
+       CAST(row_number() OVER (PARTITION BY date ORDER BY daily_volatility * sqrt(252) DESC NULLS LAST, symbol)
+            AS INTEGER) AS volatility_rank
+FROM a
+"""
+
+RECENT_DAILY_STATS_SQL = f"""
+WITH daily AS ({DAILY_STATS_SQL})
+SELECT * FROM daily WHERE date >= DATE '2026-03-27' ORDER BY date DESC, symbol
+"""
+
+MARKET_SUMMARY_SQL = f"""
+WITH daily AS ({DAILY_STATS_SQL})
+SELECT * FROM daily WHERE date = (SELECT max(date) FROM daily) ORDER BY symbol
+"""
+
+MOST_VOLATILE_SQL = f"""
+WITH vol AS ({VOLATILITY_METRICS_SQL})
+SELECT symbol, date, annualized_volatility, daily_volatility, atr_approx, intraday_range_pct, volatility_rank
+FROM vol WHERE date = (SELECT max(date) FROM vol)
+ORDER BY annualized_volatility DESC NULLS LAST, symbol
+"""
+
+CROSS_SYMBOL_COMPARISON_SQL = f"""
+WITH daily AS ({DAILY_STATS_SQL}), vol AS ({VOLATILITY_METRICS_SQL})
+SELECT d.symbol, d.avg_price, d.volatility, v.daily_volatility, v.annualized_volatility, v.volatility_rank
+FROM daily d JOIN vol v ON d.symbol = v.symbol AND d.date = v.date
+WHERE d.date = (SELECT max(date) FROM daily)
+ORDER BY v.annualized_volatility DESC NULLS LAST, d.symbol
+"""
+
+MOMENTUM_TREND_SQL = f"""
+WITH f AS ({ML_FEATURES_SQL})
+SELECT symbol, {_UTC_DATE.format(c='"timestamp"')} AS date, avg(price_momentum_7d) AS avg_momentum,
+       max(price_momentum_7d) AS max_momentum, min(price_momentum_7d) AS min_momentum
+FROM f WHERE symbol IN ('QRLX', 'VNTA', 'KSTR') GROUP BY 1, 2 ORDER BY date DESC, symbol
+"""
+
+PRICE_MOVERS_SQL = f"""
+WITH daily AS ({DAILY_STATS_SQL}),
+last AS (SELECT * FROM daily QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC) = 1)
+SELECT symbol, date, avg_price AS price, range_pct AS change_pct, total_volume AS volume
+FROM last WHERE range_pct IS NOT NULL ORDER BY abs(range_pct) DESC, symbol LIMIT 10
+"""
+
+DATA_FRESHNESS_SQL = f"""
+WITH daily AS ({DAILY_STATS_SQL}), f AS ({ML_FEATURES_SQL}), vol AS ({VOLATILITY_METRICS_SQL}),
+u AS (
+  SELECT 'daily_stats' AS table_name, max(date) AS latest_date FROM daily
+  UNION ALL SELECT 'ml_features', {_UTC_DATE.format(c='max("timestamp")')} FROM f
+  UNION ALL SELECT 'volatility_metrics', max(date) FROM vol)
+SELECT * FROM u WHERE latest_date IS NOT NULL
+"""
+
+NEWEST_ROWS_SQL = f"""
+WITH vol AS ({VOLATILITY_METRICS_SQL})
+SELECT * FROM vol ORDER BY date DESC, volatility_rank LIMIT 10
+"""
+
+_PAIRS = f"""
+WITH f AS ({_FEATURES_WITH_ID}),
+n AS (SELECT symbol, "timestamp", price, ma_7d, ma_30d, _rid,
+             CASE WHEN isnan(volatility_7d) THEN NULL ELSE volatility_7d END AS v,
+             CASE WHEN isnan(price_momentum_7d) THEN NULL ELSE price_momentum_7d END AS m,
+             row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC, processed_at DESC,
+                                price DESC, volume DESC, _rid DESC) AS rn
+      FROM f),
+c AS (SELECT * FROM n WHERE rn = 1), p AS (SELECT * FROM n WHERE rn = 2),
+pairs AS (SELECT c.symbol, c."timestamp", c.price, c.ma_7d, c.ma_30d, c.v, c.m,
+                 p.price AS p_price, p.ma_7d AS p_ma_7d, p.ma_30d AS p_ma_30d
+          FROM c JOIN p ON c.symbol = p.symbol)
+"""
+
+BUY_SIGNALS_SQL = _PAIRS + """
+SELECT symbol, 'Golden Cross' AS signal, '7-day MA crossed above 30-day MA' AS description, price, "timestamp",
+       'strong' AS strength, ma_7d, ma_30d, CAST(NULL AS DOUBLE) AS momentum_7d, CAST(NULL AS DOUBLE) AS volatility_7d
+FROM pairs WHERE p_ma_7d <= p_ma_30d AND ma_7d > ma_30d
+UNION ALL
+SELECT symbol, 'Momentum Surge', printf('7-day momentum at %.1f%% (threshold: 3.0%%)', m), price, "timestamp",
+       CASE WHEN m >= 6.0 THEN 'strong' ELSE 'moderate' END, NULL, NULL, m, NULL
+FROM pairs WHERE m <> 0 AND m >= 3.0
+UNION ALL
+SELECT symbol, 'Oversold Bounce', 'Price recovered above 30-day MA', price, "timestamp", 'moderate', NULL, ma_30d, NULL, NULL
+FROM pairs WHERE p_price < p_ma_30d AND price > ma_30d
+UNION ALL
+SELECT symbol, 'Low Vol Uptrend', printf('Stable uptrend (vol: %.2f, momentum: %.1f%%)', v, m), price, "timestamp",
+       'moderate', NULL, NULL, m, v
+FROM pairs WHERE v IS NOT NULL AND v < 2.0 AND m <> 0 AND m >= 1.0
+"""
+
+SIGNAL_SUMMARY_SQL = f"""
+WITH s AS ({BUY_SIGNALS_SQL})
+SELECT count(*) AS signal_count, count(DISTINCT symbol) AS symbol_count,
+       coalesce(list_sort(list_distinct(list(symbol))), []) AS symbols,
+       coalesce(list_sort(list(symbol || '|' || signal || '|' || strength)), []) AS signals
+FROM s
+"""
+
+READ_SYMBOL_LISTS_SQL = """
+SELECT 'watchlist' AS list_name, position, symbol FROM watchlist
+UNION ALL SELECT 'ignore', position, symbol FROM ignore_list
+"""
+
+WATCHLIST_ADDITIONS_SQL = r"""
+WITH e AS (
+  SELECT upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')) AS t, requested_at, edit_id FROM list_edits
+  WHERE source = 'auto' AND list_name = 'watchlist' AND action = 'add'
+    AND CAST(timezone('UTC', requested_at) AS DATE) = DATE '2026-03-16'),
+f AS (SELECT t, min(requested_at) AS r FROM e WHERE t <> '' GROUP BY t),
+g AS (SELECT f.t, f.r, min(e.edit_id) AS id FROM f JOIN e ON e.t = f.t AND e.requested_at = f.r GROUP BY f.t, f.r)
+SELECT DATE '2026-03-16' AS date, CAST(row_number() OVER (ORDER BY r, id) - 1 AS INTEGER) AS position, t AS ticker FROM g
+"""
+
+RESTRICT_TO_UNIVERSE_SQL = r"""
+WITH u AS (SELECT DISTINCT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS s FROM watchlist),
+universe AS (SELECT s FROM u UNION ALL
+             SELECT * FROM (VALUES ('AAPL'), ('GOOGL'), ('MSFT'), ('AMZN'), ('TSLA')) d(s)
+             WHERE NOT EXISTS (SELECT 1 FROM u))
+SELECT fetch_id, symbol, fetched_at, arrived_at, payload FROM quote_payloads
+WHERE upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) IN (SELECT s FROM universe)
+"""
+
+STATEMENTS = {
+    "daily_stats_job": DAILY_STATS_SQL,
+    "ml_features_job": ML_FEATURES_SQL,
+    "volatility_metrics_job": VOLATILITY_METRICS_SQL,
+    "read_result_table": VOLATILITY_METRICS_SQL,
+    "log_returns": LOG_RETURNS_SQL,
+    "recent_daily_stats": RECENT_DAILY_STATS_SQL,
+    "market_summary": MARKET_SUMMARY_SQL,
+    "most_volatile": MOST_VOLATILE_SQL,
+    "cross_symbol_comparison": CROSS_SYMBOL_COMPARISON_SQL,
+    "momentum_trend": MOMENTUM_TREND_SQL,
+    "price_movers": PRICE_MOVERS_SQL,
+    "data_freshness": DATA_FRESHNESS_SQL,
+    "newest_rows": NEWEST_ROWS_SQL,
+    "buy_signal_alerts_job": BUY_SIGNALS_SQL,
+    "signal_summary": SIGNAL_SUMMARY_SQL,
+    "read_symbol_lists": READ_SYMBOL_LISTS_SQL,
+    "watchlist_additions": WATCHLIST_ADDITIONS_SQL,
+    "restrict_to_universe": RESTRICT_TO_UNIVERSE_SQL,
+}
