@@ -91,25 +91,33 @@ def trend_and_risk_labels(features: DataFrame, vol: DataFrame, bands: tuple[floa
     f = latest_features(features, ["ma_7d", "ma_30d"])
     v = latest_volatility(vol, ["annualized_volatility"])
     j = f.join(v, "symbol", "left")
+    return j.select("symbol", "ma_7d", "ma_30d", trend_label().alias("trend"), "annualized_volatility",
+                    risk_label(bands, vol_scale).alias("risk"))
+
+
+def trend_label() -> F.Column:
     ma7, ma30 = nan_to_null("ma_7d"), nan_to_null("ma_30d")
-    trend = (F.when(ma7.isNull() | ma30.isNull() | (ma7 == 0) | (ma30 == 0), F.lit(None).cast("string"))
-             .when(ma7 > ma30, F.lit("Bullish")).otherwise(F.lit("Bearish")))
+    return (F.when(ma7.isNull() | ma30.isNull() | (ma7 == 0) | (ma30 == 0), F.lit(None).cast("string"))
+            .when(ma7 > ma30, F.lit("Bullish")).otherwise(F.lit("Bearish")))
+
+
+def risk_label(bands: tuple[float, float] = (20.0, 40.0), vol_scale: float = 1.0) -> F.Column:
     av = nan_to_null("annualized_volatility") * F.lit(vol_scale)
-    risk = (F.when(av.isNull(), F.lit(None).cast("string")).when(av < bands[0], F.lit("Low"))
+    return (F.when(av.isNull(), F.lit(None).cast("string")).when(av < bands[0], F.lit("Low"))
             .when(av < bands[1], F.lit("Medium")).otherwise(F.lit("High")))
-    return j.select("symbol", "ma_7d", "ma_30d", trend.alias("trend"), "annualized_volatility", risk.alias("risk"))
 
 
 def portfolio_overview(watchlist: DataFrame, daily: DataFrame, features: DataFrame, vol: DataFrame,
-                       labels: DataFrame) -> DataFrame:
-    """One row per watchlist entry in position order with that symbol's latest figures."""
+                       bands: tuple[float, float] = (20.0, 40.0)) -> DataFrame:
+    """One row per watchlist entry in position order with that symbol's latest figures; trend and
+    risk come from the same latest feature and volatility rows (as in trend_and_risk_labels)."""
     d = latest_daily(daily).select("symbol", "date", "avg_price", "daily_range", "total_volume")
     f = latest_features(features, ["price", "ma_7d", "ma_30d", "price_momentum_7d", "volatility_7d"])
     v = latest_volatility(vol, ["annualized_volatility", "atr_approx"])
-    lab = labels.select("symbol", "trend", "risk")
     out = watchlist.select("position", "symbol")
-    for part in (d, f, v, lab):
+    for part in (d, f, v):
         out = out.join(part, "symbol", "left")
+    out = out.withColumn("trend", trend_label()).withColumn("risk", risk_label(bands))
     return out.select("position", "symbol", "date", "avg_price", "daily_range", "total_volume", "price", "ma_7d",
                       "ma_30d", "price_momentum_7d", "volatility_7d", "annualized_volatility", "atr_approx",
                       "trend", "risk").orderBy("position")

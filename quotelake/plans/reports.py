@@ -86,8 +86,7 @@ def portfolio_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Only watchlist symbols matter: a checked broadcast semi join cuts the quotes first.
     quotes = views.restrict_symbols(_quotes(spark, tables_dir), wl)
     daily, feats, vol = analytics.daily_stats(quotes), _features(spark, tables_dir, quotes), _vol(spark, tables_dir, quotes)
-    labels = views.trend_and_risk_labels(feats, vol, DEFAULT.risk_bands)
-    return views.portfolio_overview(wl, daily, feats, vol, labels)
+    return views.portfolio_overview(wl, daily, feats, vol, DEFAULT.risk_bands)
 
 
 def data_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
