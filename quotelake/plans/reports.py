@@ -17,7 +17,7 @@ from quotelake.session import scratch_path
 from quotelake.settings import DEFAULT
 from quotelake.sources.results import read_result, write_result
 
-REPORT_DATE = date(2026, 4, 3)       # reference date of the weekly statistics report
+REPORT_DATE = date(2026, 4, 3)       # as-of date of the weekly statistics report
 FEATURE_SYMBOL = "QRLX"
 MOMENTUM_SYMBOLS = ["QRLX", "VNTA", "KSTR"]
 

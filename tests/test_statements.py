@@ -5,7 +5,7 @@ import os
 import pytest
 
 from quotelake.plans import lists, market, reports
-from quotelake.plans.reference_sql import STATEMENTS
+from quotelake.plans.statements import STATEMENTS
 from tests.compare import duck, same_rows
 
 QUERIES = {
