@@ -213,3 +213,47 @@ STATEMENTS = {
     "watchlist_additions": WATCHLIST_ADDITIONS_SQL,
     "restrict_to_universe": RESTRICT_TO_UNIVERSE_SQL,
 }
+
+_KEPT_SNAPSHOTS = """
+WITH v AS (SELECT * FROM trend_snapshots WHERE json_valid(document) AND json_type(document) = 'OBJECT'),
+kept AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY scan_date ORDER BY scan_timestamp DESC,
+                                                                            scan_id DESC) = 1)
+"""
+
+READ_TRENDING_SQL = _KEPT_SNAPSHOTS + """,
+m AS (
+  SELECT scan_date, 'tickers' AS scope, NULL::VARCHAR AS community, document->'tickers' AS j FROM kept
+  UNION ALL SELECT scan_date, 'top_20', NULL, document->'top_20' FROM kept
+  UNION ALL SELECT scan_date, 'community', c.k, document->'by_subreddit'->c.k
+  FROM kept, unnest(json_keys(document->'by_subreddit')) AS c(k)),
+e AS (SELECT scan_date, scope, community, j, unnest(json_keys(j)) AS ticker,
+             unnest(range(1, len(json_keys(j)) + 1)) AS position FROM m WHERE j IS NOT NULL)
+SELECT scan_date, scope, community, ticker, CAST(json_extract(j, '$."' || ticker || '"') AS BIGINT) AS mentions,
+       CAST(position AS INTEGER) AS position FROM e
+"""
+
+DAILY_TREND_SNAPSHOTS_SQL = _KEPT_SNAPSHOTS + """
+SELECT scan_date, scan_id, scan_timestamp, CAST(document->>'total_unique_tickers' AS BIGINT) AS total_unique_tickers,
+       CAST(len(json_keys(document->'tickers')) AS BIGINT) AS tickers_count
+FROM kept
+"""
+
+CURRENT_TRENDING_SQL = f"""
+WITH r AS ({READ_TRENDING_SQL}),
+t AS (SELECT * FROM r WHERE scope = 'tickers' AND scan_date BETWEEN DATE '2026-03-15' AND DATE '2026-03-16')
+SELECT scan_date AS snapshot_date, ticker, mentions, position FROM t WHERE scan_date = (SELECT max(scan_date) FROM t)
+"""
+
+TOP_TRENDING_SQL = f"""
+WITH r AS ({READ_TRENDING_SQL})
+SELECT ticker, mentions, CAST(row_number() OVER (ORDER BY mentions DESC, ticker) AS INTEGER) AS rank
+FROM r WHERE scope = 'tickers' AND scan_date = DATE '2026-03-16'
+ORDER BY mentions DESC, ticker LIMIT 10
+"""
+
+STATEMENTS.update({
+    "read_trending": READ_TRENDING_SQL,
+    "daily_trend_snapshots": DAILY_TREND_SNAPSHOTS_SQL,
+    "current_trending": CURRENT_TRENDING_SQL,
+    "top_trending": TOP_TRENDING_SQL,
+})

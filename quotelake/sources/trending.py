@@ -15,11 +15,15 @@ STORED_SNAPSHOT = StructType(
 )
 
 
+# Microsecond timestamps: JSON's default format keeps only milliseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_trending(docs: DataFrame, path: str) -> None:
     """Writes snapshot documents under scan_date=; dates not in ``docs`` are left as they are."""
     (docs.hint("rebalance", "scan_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("scan_date").json(path))
+     .option("timestampFormat", TIMESTAMP_FORMAT).partitionBy("scan_date").json(path))
 
 
 def read_trending(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, "json", path, STORED_SNAPSHOT)
+    return read_or_empty(spark, "json", path, STORED_SNAPSHOT, timestampFormat=TIMESTAMP_FORMAT)

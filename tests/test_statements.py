@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from quotelake.plans import lists, market, reports
+from quotelake.plans import lists, market, reports, trends
 from quotelake.plans.statements import STATEMENTS
 from tests.compare import duck, same_rows
 
@@ -27,6 +27,10 @@ QUERIES = {
     "read_symbol_lists": lists.read_symbol_lists,
     "watchlist_additions": lists.watchlist_additions,
     "restrict_to_universe": market.restrict_to_universe,
+    "read_trending": trends.read_trending,
+    "daily_trend_snapshots": trends.daily_trend_snapshots,
+    "current_trending": trends.current_trending,
+    "top_trending": trends.top_trending,
 }
 
 
