@@ -257,3 +257,47 @@ STATEMENTS.update({
     "current_trending": CURRENT_TRENDING_SQL,
     "top_trending": TOP_TRENDING_SQL,
 })
+
+TRENDING_HISTORY_SQL = f"""
+WITH r AS ({READ_TRENDING_SQL}),
+t AS (SELECT * FROM r WHERE scope = 'top_20' AND scan_date BETWEEN DATE '2026-03-10' AND DATE '2026-03-16'),
+d AS (SELECT DISTINCT scan_date AS date FROM t),
+k AS (SELECT DISTINCT ticker FROM t WHERE position <= 10)
+SELECT d.date, k.ticker, CAST(coalesce(t.mentions, 0) AS BIGINT) AS mentions
+FROM d CROSS JOIN k LEFT JOIN t ON t.scan_date = d.date AND t.ticker = k.ticker
+WHERE (SELECT count(*) FROM d) >= 2
+"""
+
+MENTIONS_BY_COMMUNITY_SQL = _KEPT_SNAPSHOTS + """,
+c AS (SELECT * FROM kept WHERE scan_date BETWEEN DATE '2026-03-15' AND DATE '2026-03-16'),
+s AS (SELECT * FROM c WHERE scan_date = (SELECT max(scan_date) FROM c)),
+t AS (SELECT unnest(json_keys(document->'top_20')) AS ticker, document FROM s),
+x AS (SELECT ticker, document, unnest(json_keys(document->'by_subreddit')) AS community FROM t
+      WHERE json_extract(document, '$.by_subreddit') IS NOT NULL)
+SELECT ticker, community, CAST(json_extract(json_extract(document, '$.top_20'), concat('$."', ticker, '"')) AS BIGINT)
+           AS total,
+       ticker IN (SELECT symbol FROM watchlist) AS on_watchlist,
+       CAST(coalesce(json_extract(json_extract(json_extract(document, '$.by_subreddit'), concat('$."', community, '"')),
+                                  concat('$."', ticker, '"')), '0') AS BIGINT) AS mentions
+FROM x
+"""
+
+TREND_AND_RISK_LABELS_SQL = f"""
+WITH f AS ({_FEATURES_WITH_ID}), vol AS ({VOLATILITY_METRICS_SQL}),
+lf AS (SELECT symbol, ma_7d, ma_30d FROM f QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC,
+                                         processed_at DESC, price DESC, volume DESC, _rid DESC) = 1),
+lv AS (SELECT symbol, annualized_volatility FROM vol QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC) = 1)
+SELECT lf.symbol, ma_7d, ma_30d,
+       CASE WHEN ma_7d IS NULL OR ma_30d IS NULL OR ma_7d = 0 OR ma_30d = 0 THEN NULL
+            WHEN ma_7d > ma_30d THEN 'Bullish' ELSE 'Bearish' END AS trend,
+       annualized_volatility,
+       CASE WHEN annualized_volatility IS NULL OR isnan(annualized_volatility) THEN NULL
+            WHEN annualized_volatility < 20 THEN 'Low' WHEN annualized_volatility < 40 THEN 'Medium' ELSE 'High' END AS risk
+FROM lf LEFT JOIN lv ON lf.symbol = lv.symbol
+"""
+
+STATEMENTS.update({
+    "trending_history": TRENDING_HISTORY_SQL,
+    "mentions_by_community": MENTIONS_BY_COMMUNITY_SQL,
+    "trend_and_risk_labels": TREND_AND_RISK_LABELS_SQL,
+})

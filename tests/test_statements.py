@@ -31,11 +31,14 @@ QUERIES = {
     "daily_trend_snapshots": trends.daily_trend_snapshots,
     "current_trending": trends.current_trending,
     "top_trending": trends.top_trending,
+    "trending_history": trends.trending_history,
+    "mentions_by_community": trends.mentions_by_community,
+    "trend_and_risk_labels": reports.trend_and_risk_labels,
 }
 
 
 # Queries whose answer depends on which of two identical trailing rows counts as the last one.
-ORDER_OPEN_ON_COPIES = {"buy_signal_alerts_job", "signal_summary"}
+ORDER_OPEN_ON_COPIES = {"buy_signal_alerts_job", "signal_summary", "trend_and_risk_labels"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
