@@ -105,7 +105,7 @@ class WaveletMatrix:
 
     def count(self, token: int, start: int = 0, end: int | None = None) -> int:
         low, high = self._range(token, start, self.size if end is None else end)
-        return high - low
+        return max(0, high - low)
 
     def _select(self, plane: int, nth: int, one: bool) -> int:
         """Position of the nth (from 0) bit of that value."""
