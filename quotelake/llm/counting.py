@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.tokens import ChunkCache, chunk_text, read_definition, split_chunks, text_slices
+from quotelake.llm.tokens import ChunkCache, byte_letters, chunk_text, read_definition, split_chunks, text_slices
 
 # The split pattern of byte-level tokenizers, with the white space of Unicode's White_Space property.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -22,14 +22,6 @@ PRE_TOKENS = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}
 NONE = np.iinfo(np.int64).max
 
 
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in a byte-level vocabulary: printable Latin-1 characters for
-    themselves, the other bytes, in order, for the characters from 256 on."""
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b if b in plain else next(others)) for b in range(256)]
-
-
 class MergeCounter:
     """Counts the symbols that are left once no merge rule applies to a byte string."""
 

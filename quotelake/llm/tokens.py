@@ -15,12 +15,23 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 128 << 20
 SLICE_CHARS = 4 << 20
 
+LATIN, MARK = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:;=?@*_"
+_plain = re.compile(rf"(?:[{LATIN}]++|[{MARK}]{{1,4}}+(?![{MARK}])|\n(?!\s))*+\Z").match
+_parts = re.compile(rf"[{LATIN}]+|[{MARK}]+|\n").findall
 _chunks = re.compile(r" (?=\S)").split
 
 
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable Latin-1 characters for
+    themselves, the other bytes, in order, for the characters from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in plain else next(others)) for b in range(256)]
+
+
 def split_chunks(text: str) -> list[str]:
     """The first chunk comes with a leading space as its mark; all others begin with a visible
     character and stand for that chunk after one space."""
@@ -70,14 +81,48 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._letters = dict(enumerate(byte_letters()))
+        self._space = self._letters[32] if self._ids(" a") != self._ids("a") else ""
+        self._lower = self._ids("A") == self._ids("a")
+        self._marks: dict[str, bytes] = {}
         self._cache = ChunkCache(self._new)
         self._ending = None
 
-    def _new(self, chunks: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(chunks), 4096):
-            texts = [chunk_text(c) for c in chunks[i:i + 4096]]
-            for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield array("I", e.ids).tobytes()
+    def _ids(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _part(self, part: str, spaced: bool) -> bytes:
+        """Ids of one pre-token. A Latin word goes straight to the tokenizer's model."""
+        if not part[0].isalpha():
+            part = " " + part if spaced else part
+            if part not in self._marks:
+                self._marks[part] = self._ids(part)
+            return self._marks[part]
+        if spaced and part in self._cache.values:
+            return self._cache.values[part]
+        word = part.lower() if self._lower else part
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+        return array("I", [t.id for t in self._model.tokenize(self._space + letters if spaced else letters)]).tobytes()
+
+    def _new(self, chunks: list[str]) -> list[bytes]:
+        """Most new chunks are Latin words with marks and line ends between them, each a pre-token of its
+        own; the rest goes through the whole tokenizer."""
+        found, others = [], []
+        for i, chunk in enumerate(chunks):
+            spaced = chunk[0] != " "
+            if _plain(chunk, 0 if spaced else 1):
+                first, *rest = _parts(chunk) or [""]
+                found.append(b"".join([self._part(first, spaced), *(self._part(p, False) for p in rest)]) if first else b"")
+            else:
+                found.append(b"")
+                others.append(i)
+        for start in range(0, len(others), 4096):
+            part = others[start:start + 4096]
+            texts = [chunk_text(chunks[i]) for i in part]
+            for i, e in zip(part, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                found[i] = array("I", e.ids).tobytes()
+        return found
 
     def ending_with(self, ends: tuple[str, ...]) -> np.ndarray:
         """For each id, whether its text ends so."""
