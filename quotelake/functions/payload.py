@@ -28,19 +28,24 @@ _DOUBLE_TEXT = r"^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|in
 _NAN_TEXT = r"(?i)^\s*[+-]?nan\s*$"
 _POS_INF_TEXT = r"(?i)^\s*\+?inf(?:inity)?\s*$"
 _NEG_INF_TEXT = r"(?i)^\s*-inf(?:inity)?\s*$"
-_INTEGER_TEXT = r"^[+-]?\d+$"
+_INTEGER_TEXT = r"^[+-]?\d+\z"
 
 STRING_MAP = "map<string,string>"
+STRICT = {"allowSingleQuotes": "false"}
 
 
 def top_level(payload: Column) -> Column:
-    """The response as a map of key to value text; NULL when it is not a JSON object."""
-    return F.from_json(payload, STRING_MAP)
+    """The response as a map of key to value text; NULL when it is not one JSON object and nothing else.
 
+    The parser stops at the end of the first value. Read as the first of two array elements, a
+    response with further text behind it fails to give both."""
+    both = F.from_json(F.concat(F.lit("["), payload, F.lit(",0]")), "array<string>", STRICT)
+    return F.when((F.size(both) == 2) & (both[1] == "0"), F.from_json(payload, STRING_MAP, STRICT))
 
-def quote_object(top: Column) -> Column:
+
+def quote_object(payload: Column) -> Column:
     """The Global Quote object as a map; NULL when absent or not an object."""
-    return F.from_json(top.getItem("Global Quote"), STRING_MAP)
+    return F.from_json(payload, f"struct<`Global Quote`: {STRING_MAP}>", STRICT).getField("Global Quote")
 
 
 def to_double(text: Column) -> Column:

@@ -32,8 +32,8 @@ def parse_quote_payloads(payloads: DataFrame) -> DataFrame:
     The parse is staged in separate projections so that each JSON decode and each field conversion
     is evaluated once per row."""
     keep = [c for c in ("fetch_id", "symbol", "fetched_at", "arrived_at") if c in payloads.columns]
-    staged = payloads.select(*keep, pl.top_level(F.col("payload")).alias("_top"))
-    staged = staged.select(*keep, "_top", pl.quote_object(F.col("_top")).alias("_q"))
+    staged = payloads.select(*keep, pl.top_level(F.col("payload")).alias("_top"),
+                             pl.quote_object(F.col("payload")).alias("_q"))
     staged = staged.select(*keep, "_top", "_q", *[c.alias(n) for n, c in pl.field_texts(F.col("_q")).items()])
     names = list(pl.NUMERIC_KEYS)
     staged = staged.select(*keep, "_top", "_q", *[f"_h_{n}" for n in names],
@@ -100,6 +100,14 @@ def price_anomalies(valid: DataFrame, settings: AnomalySettings = AnomalySetting
     )
 
 
+def anomaly_history(quotes: DataFrame, settings: AnomalySettings = AnomalySettings()) -> DataFrame:
+    """The same events for every stored quote, with its quote and processing times."""
+    ok = (F.col("price") > 0) & ~F.isnan("price") & (F.col("volume") >= 0)
+    events = price_anomalies(quotes.filter(ok).withColumn("fetch_id", F.struct("timestamp", "processed_at")), settings)
+    return events.select("symbol", "fetch_id.timestamp", "fetch_id.processed_at", "change_percent", "old_price",
+                         "new_price", "severity", "threshold")
+
+
 def asset_ids(valid: DataFrame) -> DataFrame:
     """fetch_id with the raw and processed asset ids (symbol and fetch second, UTC)."""
     suffix = F.concat(F.col("symbol"), F.lit("-"), compact_second(F.col("fetched_at")))

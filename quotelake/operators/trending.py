@@ -51,9 +51,10 @@ def current_snapshot_date(rows: DataFrame, as_of: date, fallback_days: int = 1)
     return on_max(window, "scan_date")
 
 
-def current_trending(rows: DataFrame, as_of: date, fallback_days: int = 1) -> DataFrame:
-    t = current_snapshot_date(rows.filter(F.col("scope") == "tickers"), as_of, fallback_days)
-    return t.select(F.col("scan_date").alias("snapshot_date"), "ticker", "mentions", "position")
+def current_trending(kept: DataFrame, as_of: date, fallback_days: int = 1) -> DataFrame:
+    """Tickers of the current snapshot; a kept snapshot without tickers is current all the same."""
+    rows = unnest(current_snapshot_date(kept, as_of, fallback_days)).filter(F.col("scope") == "tickers")
+    return rows.select(F.col("scan_date").alias("snapshot_date"), "ticker", "mentions", "position")
 
 
 def top_trending(rows: DataFrame, as_of: date, n: int = 10) -> DataFrame:
@@ -65,12 +66,13 @@ def top_trending(rows: DataFrame, as_of: date, n: int = 10) -> DataFrame:
     return top.select("ticker", "mentions", "rank")
 
 
-def trending_history(rows: DataFrame, as_of: date, days: int = 7, top: int = 10) -> DataFrame:
+def trending_history(kept: DataFrame, as_of: date, days: int = 7, top: int = 10) -> DataFrame:
     """Grid of snapshot dates in the last ``days`` days x tickers that reached a day's top ``top``;
     mentions from that day's top_20, else 0. Fewer than two dates give no rows."""
     start = as_of - timedelta(days=days - 1)
-    t20 = rows.filter((F.col("scope") == "top_20") & F.col("scan_date").between(F.lit(start), F.lit(as_of)))
-    dates = t20.select(F.col("scan_date").alias("date")).distinct()
+    kept = kept.filter(F.col("scan_date").between(F.lit(start), F.lit(as_of)))
+    t20 = unnest(kept).filter(F.col("scope") == "top_20")
+    dates = kept.select(F.col("scan_date").alias("date"))
     tickers = t20.filter(F.col("position") <= top).select("ticker").distinct()
     # Every ticker meets every date of the (parameter-bounded) day range; absent dates drop out below.
     grid = tickers.select("ticker", F.explode(F.sequence(F.lit(start), F.lit(as_of))).alias("date"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import report
@@ -36,6 +36,17 @@ def feature_history(features: DataFrame, symbol: str, limit: int = 100) -> DataF
                       "price_momentum_7d").orderBy(F.col("timestamp").desc()).limit(limit)
 
 
+def symbol_chart(features: DataFrame, symbol: str) -> DataFrame:
+    """One symbol's whole price and moving-average history, oldest first."""
+    return features.filter(F.col("symbol") == symbol).select("symbol", "timestamp", "price", "ma_7d", "ma_30d").orderBy("timestamp")
+
+
+def volume_leaders(daily: DataFrame) -> DataFrame:
+    """Every symbol's rank by total volume within each date, ties by symbol."""
+    rank = F.row_number().over(Window.partitionBy("date").orderBy(F.col("total_volume").desc(), "symbol"))
+    return daily.select("date", "symbol", "total_volume", "avg_price", rank.alias("rank"))
+
+
 def market_summary(daily: DataFrame, by: str = "symbol") -> DataFrame:
     latest = on_max(daily, "date").select(*DAILY_COLUMNS)
     return latest.orderBy("symbol") if by == "symbol" else latest.orderBy(F.col(by).desc(), "symbol")

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from quotelake import tables
 from quotelake.operators import lists as lst
-from quotelake.session import scratch_path
+from quotelake.session import prepare, scratch_path
 from quotelake.settings import DEFAULT
-from quotelake.sources.lists import append_history, write_list_version
+from quotelake.sources.lists import append_history, read_symbol_list, write_list_version
 
 ADDITIONS_DATE = date(2026, 3, 16)
 
 
 def _stored(spark, tables_dir):
-    return lst.stored_lists(tables.watchlist(spark, tables_dir), tables.ignore_list(spark, tables_dir))
+    return lst.stored_lists(*(read_symbol_list(prepare(spark), f"{tables_dir.rstrip('/')}/{name}.parquet")
+                              for name in ("watchlist", "ignore_list")))
 
 
 def read_symbol_lists(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ class IngestRun:
     summary: DataFrame
 
 
+def newest_file(stored: DataFrame) -> DataFrame:
+    """fetch_id with the uri and size_bytes of the newest file that holds it."""
+    found = with_file_metadata(stored, "_metadata.file_modification_time").groupBy("fetch_id")
+    return found.agg(F.max_by(F.struct("uri", "size_bytes"), F.struct("file_modification_time", "uri")).alias("f")).select(
+        "fetch_id", "f.uri", "f.size_bytes")
+
+
 def ingest_payloads(payloads: DataFrame, root: str, settings: Settings = DEFAULT,
                     store: str | None = None) -> IngestRun:
     """Parses, validates and stores one batch of payloads under ``root``.
@@ -43,7 +51,7 @@ def ingest_payloads(payloads: DataFrame, root: str, settings: Settings = DEFAULT
     ``store`` when given), anomalies, lineage and a one-row summary. Stops after the rejects when no
     fetch is accepted.
     """
-    spark = prepare(payloads.sparkSession)
+    spark, started = prepare(payloads.sparkSession), datetime.now(timezone.utc)
     checked_path = f"{root}/checked"
     checked_payloads(payloads).write.mode("overwrite").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
@@ -62,9 +70,11 @@ def ingest_payloads(payloads: DataFrame, root: str, settings: Settings = DEFAULT
     anomalies = ingest.price_anomalies(valid, settings.anomaly)
     anomalies.write.mode("append").parquet(f"{root}/anomalies")
 
-    raw_objects = with_file_metadata(qstore.read_raw_quotes(spark, raw_path)).select("fetch_id", "uri", "size_bytes")
-    stored = qstore.scan_quotes(spark, store, with_fetch_id=True)
-    processed_objects = with_file_metadata(stored).select("fetch_id", "uri", "size_bytes")
+    # Only this run's files matter. The margin allows for clocks that differ; of a fetch that an earlier
+    # run stored within it, the newest file counts.
+    recent = {"modifiedAfter": (started - timedelta(minutes=10)).strftime("%Y-%m-%dT%H:%M:%S"), "timeZone": "UTC"}
+    raw_objects = newest_file(qstore.read_raw_quotes(spark, raw_path))
+    processed_objects = newest_file(qstore.scan_quotes(spark, store, with_fetch_id=True, **recent))
     ids = ingest.asset_ids(valid)
     lineage = ingest.asset_lineage(ids, raw_objects.filter(F.col("fetch_id").isNotNull()),
                                    processed_objects.filter(F.col("fetch_id").isNotNull()))
@@ -94,6 +104,10 @@ def price_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.price_anomalies(valid, DEFAULT.anomaly)
 
 
+def quote_anomaly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.anomaly_history(tables.quotes(spark, tables_dir), DEFAULT.anomaly)
+
+
 def asset_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = ingest_payloads(tables.payloads(spark, tables_dir), scratch_path(spark, "asset_lineage"))
     return run.lineage

@@ -56,6 +56,15 @@ def feature_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.feature_history(_features(spark, tables_dir, quotes), FEATURE_SYMBOL, 100)
 
 
+def symbol_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    quotes = _quotes(spark, tables_dir).filter(F.col("symbol") == FEATURE_SYMBOL)
+    return views.symbol_chart(_features(spark, tables_dir, quotes), FEATURE_SYMBOL)
+
+
+def daily_volume_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.volume_leaders(_daily(spark, tables_dir))
+
+
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.market_summary(_daily(spark, tables_dir))
 

@@ -239,9 +239,10 @@ FROM kept
 """
 
 CURRENT_TRENDING_SQL = f"""
-WITH r AS ({READ_TRENDING_SQL}),
-t AS (SELECT * FROM r WHERE scope = 'tickers' AND scan_date BETWEEN DATE '2026-03-15' AND DATE '2026-03-16')
-SELECT scan_date AS snapshot_date, ticker, mentions, position FROM t WHERE scan_date = (SELECT max(scan_date) FROM t)
+{_KEPT_SNAPSHOTS}, r AS ({READ_TRENDING_SQL})
+SELECT scan_date AS snapshot_date, ticker, mentions, position FROM r
+WHERE scope = 'tickers' AND scan_date = (SELECT max(scan_date) FROM kept
+                                         WHERE scan_date BETWEEN DATE '2026-03-15' AND DATE '2026-03-16')
 """
 
 TOP_TRENDING_SQL = f"""
@@ -259,9 +260,9 @@ STATEMENTS.update({
 })
 
 TRENDING_HISTORY_SQL = f"""
-WITH r AS ({READ_TRENDING_SQL}),
+{_KEPT_SNAPSHOTS}, r AS ({READ_TRENDING_SQL}),
 t AS (SELECT * FROM r WHERE scope = 'top_20' AND scan_date BETWEEN DATE '2026-03-10' AND DATE '2026-03-16'),
-d AS (SELECT DISTINCT scan_date AS date FROM t),
+d AS (SELECT scan_date AS date FROM kept WHERE scan_date BETWEEN DATE '2026-03-10' AND DATE '2026-03-16'),
 k AS (SELECT DISTINCT ticker FROM t WHERE position <= 10)
 SELECT d.date, k.ticker, CAST(coalesce(t.mentions, 0) AS BIGINT) AS mentions
 FROM d CROSS JOIN k LEFT JOIN t ON t.scan_date = d.date AND t.ticker = k.ticker

@@ -42,7 +42,7 @@ def read_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.current_trending(_rows(spark, tables_dir), AS_OF, 1)
+    return tr.current_trending(_kept(spark, tables_dir), AS_OF, 1)
 
 
 def top_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def top_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trending_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.trending_history(_rows(spark, tables_dir), AS_OF, 7, 10)
+    return tr.trending_history(_kept(spark, tables_dir), AS_OF, 7, 10)
 
 
 def mentions_by_community(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def read_or_empty(spark: SparkSession, fmt: str, path: str, schema: StructType,
         raise
 
 
-def with_file_metadata(df: DataFrame) -> DataFrame:
-    """Adds uri and size_bytes of the file each row was read from."""
+def with_file_metadata(df: DataFrame, *more: str) -> DataFrame:
+    """Adds uri and size_bytes of the file each row was read from, and ``more`` of its metadata."""
     from pyspark.sql import functions as F
-    return df.select("*", F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size").alias("size_bytes"))
+    return df.select("*", F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size").alias("size_bytes"), *more)

@@ -7,6 +7,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
@@ -62,14 +65,14 @@ def write_quotes(quotes: DataFrame, path: str, files_per_day: int | None = None)
         df.write.mode("append").partitionBy("year", "month", "day").parquet(path)
 
 
-def scan_quotes(spark: SparkSession, path: str, with_fetch_id: bool = False) -> DataFrame:
+def scan_quotes(spark: SparkSession, path: str, with_fetch_id: bool = False, **options) -> DataFrame:
     """Every stored quote with year, month and day as text. Files without pipeline_version give
     NULL there; a missing store gives no rows. ``with_fetch_id`` adds the fetch identity that the
     ingest writer stores (NULL for quotes written without one)."""
     schema = schemas.PROCESSED_QUOTE_STORE
     if with_fetch_id:
         schema = StructType([StructField("fetch_id", LongType())] + schema.fields)
-    return read_or_empty(spark, "parquet", path, schema)
+    return read_or_empty(spark, "parquet", path, schema, **options)
 
 
 def normalize_timestamps(spark: SparkSession, src: str, dst: str,
@@ -77,18 +80,26 @@ def normalize_timestamps(spark: SparkSession, src: str, dst: str,
     """Rewrites Parquet whose timestamp columns are stored as nanoseconds into microsecond
     timestamps, floored toward earlier time, and returns the rewritten table.
 
-    Columns that ``schema`` declares as timestamps but the files hold as 64-bit nanosecond values
-    are converted; files already in microseconds pass through unchanged.
+    A folder may hold old and new files side by side: each file's own schema decides whether its
+    timestamps are nanoseconds, and the two kinds are read apart.
     """
+    times = [f.name for f in schema.fields if isinstance(f.dataType, TimestampType)]
     with sql_conf(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true", **MICROS}):
-        stored = spark.read.parquet(src)
-        types = {f.name: f.dataType for f in stored.schema.fields}
-        cols = []
-        for f in schema.fields:
-            c = F.col(f.name)
-            if isinstance(f.dataType, TimestampType) and isinstance(types.get(f.name), LongType):
-                # floor(ns / 1000) that is also right before 1970, where plain division rounds up.
-                c = F.timestamp_micros(F.expr(f"(`{f.name}` - pmod(`{f.name}`, 1000)) div 1000"))
-            cols.append(c.cast(f.dataType).alias(f.name))
-        stored.select(*cols).write.mode("overwrite").parquet(dst)
+        def nanosecond_columns(file: str) -> tuple[str, ...]:
+            types = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+            return tuple(c for c in times if isinstance(types.get(c), LongType))
+
+        kinds: dict[tuple[str, ...], list[str]] = {}
+        files = spark.read.schema(schema).parquet(src).inputFiles()
+        with ThreadPoolExecutor(16) as pool:  # reads footers only
+            for file, nanos in zip(files, pool.map(nanosecond_columns, files)):
+                kinds.setdefault(nanos, []).append(file)
+        parts = []
+        for nanos, group in kinds.items():
+            stored = StructType([StructField(f.name, LongType() if f.name in nanos else f.dataType) for f in schema.fields])
+            # floor(ns / 1000) that is also right before 1970, where plain division rounds up.
+            micros = {c: F.timestamp_micros(F.expr(f"(`{c}` - pmod(`{c}`, 1000)) div 1000")) for c in nanos}
+            parts.append(spark.read.schema(stored).parquet(*group).withColumns(micros))
+        whole = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+        whole.write.mode("overwrite").parquet(dst)
     return spark.read.schema(schema).parquet(dst)

@@ -1,9 +1,8 @@
 """Quote payloads as a file stream, appended to a processed store and a reject table.
 
-Payload files arrive in ``arrived_at`` order. A redelivered fetch repeats the whole row, arrival
-time included, so de-duplication on fetch_id needs state only for ``dedupe_horizon`` of arrival
-time: a copy older than that is behind the watermark and dropped as late, which is what a copy
-should be. Both sinks are Spark's file sinks, whose commit log makes each batch land exactly once,
+Files may come in any order, and a fetch may be redelivered at any time. The ids of all fetches seen
+are therefore kept without expiry, in a store on disk, so that a copy is dropped and a new fetch never
+is, however late its file comes. Both sinks are Spark's file sinks, whose commit log makes each batch land exactly once,
 also when the query is restarted from its checkpoint.
 """
 
@@ -15,33 +14,30 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from quotelake import schemas
 from quotelake.operators import ingest
-from quotelake.session import prepare, sql_conf
+from quotelake.session import DISK_STATE, prepare, sql_conf
 from quotelake.sources.quotes import MICROS, with_store_partitions
 
 
-def payload_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
-                   dedupe_horizon: str = "6 hours") -> DataFrame:
+def payload_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.QUOTE_PAYLOAD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
-    return stream.withWatermark("arrived_at", dedupe_horizon).dropDuplicatesWithinWatermark(["fetch_id"])
+    return reader.parquet(source).dropDuplicates(["fetch_id"])
 
 
 def start_quote_stream(spark: SparkSession, source: str, store: str, rejects: str, checkpoint: str,
-                       available_now: bool = True, files_per_batch: int | None = None,
-                       dedupe_horizon: str = "6 hours") -> list[StreamingQuery]:
+                       available_now: bool = True, files_per_batch: int | None = None) -> list[StreamingQuery]:
     """Starts two queries over the payload folder: accepted quotes to the processed store
     (year=/month=/day=, with fetch_id) and rejects with their reason. Returns both queries."""
     prepare(spark)
     def checked() -> DataFrame:
         return ingest.classify(ingest.parse_quote_payloads(
-            payload_stream(spark, source, files_per_batch, dedupe_horizon)))
+            payload_stream(spark, source, files_per_batch)))
 
     accepted = with_store_partitions(ingest.enrich(ingest.accepted(checked())))
     rejected = ingest.rejects(checked())
     queries = []
-    with sql_conf(spark, MICROS):
+    with sql_conf(spark, {**MICROS, **DISK_STATE}):
         for df, path, name, parts in ((accepted, store, "processed", ["year", "month", "day"]),
                                       (rejected, rejects, "rejects", [])):
             writer = (df.writeStream.format("parquet").outputMode("append")
