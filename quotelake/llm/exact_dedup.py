@@ -8,15 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.session import scratch_path, sql_conf
-
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Each partition's store would reserve megabytes of disk before it holds anything.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from quotelake.session import DISK_STATE, scratch_path, sql_conf
 
 
 def folded(text: Column) -> Column:
@@ -51,7 +43,7 @@ class DedupStore:
         def store(changed: DataFrame, batch: int) -> None:
             changed.write.mode("overwrite").parquet(f"{self.path}/groups/batch={batch}")
 
-        with sql_conf(self.spark, STATE_STORE):
+        with sql_conf(self.spark, DISK_STATE):
             (groups.writeStream.outputMode("update").option("checkpointLocation", f"{self.path}/state")
              .trigger(availableNow=True).foreachBatch(store).start().awaitTermination())
 

@@ -39,7 +39,7 @@ class WaveletMatrix:
         for bit in range(max(1, top.bit_length()) - 1, -1, -1):
             ones = (order & order.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones))
-            order = np.concatenate([order[~ones], order[ones]])
+            order = np.concatenate([np.compress(~ones, order), np.compress(ones, order)])
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
