@@ -88,7 +88,8 @@ def test_reports_over_the_whole_store(spark, sf0001):
     events = market.quote_anomaly_history(spark, sf0001).collect()
     assert len(events) == sum(m > 0.2 for m in moved) and sum(e.severity == "high" for e in events) == sum(m > 0.3 for m in moved)
     chart = reports.symbol_chart(spark, sf0001).collect()
-    assert len(chart) > 100 and [r.timestamp for r in chart] == sorted(r.timestamp for r in chart)
+    assert len(chart) == market.ml_features_job(spark, sf0001).filter("symbol = 'QRLX'").count() > 0
+    assert [r.timestamp for r in chart] == sorted(r.timestamp for r in chart)
     volume = {}
     for q in quotes:
         key = q.timestamp.astimezone(dt.timezone.utc).date(), q.symbol
