@@ -16,10 +16,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 CACHE_BYTES = 96 << 20
-SLICE_CHARS = 4 << 20
+SLICE_CHARS = 1 << 18  # chunks of one slice stay in the processor's cache
 
 LATIN, MARK = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:;=?@*_"
 _plain = re.compile(rf"(?:[{LATIN}]++|[{MARK}]{{1,4}}+(?![{MARK}])|\n(?!\s))*+\Z").match
+_marked = re.compile(rf"([{LATIN}]++)([{MARK}]{{0,4}}+)\Z").match
 _parts = re.compile(rf"[{LATIN}]+|[{MARK}]+|\n").findall
 _chunks = re.compile(r" (?=\S)").split
 
@@ -57,7 +58,8 @@ def text_slices(texts: Sequence[str], chars: int = SLICE_CHARS) -> Iterator[slic
 
 
 class ChunkCache:
-    """Values of chunks, computed in bulk for new ones and forgotten together when they fill up."""
+    """Values of chunks, computed in bulk for new ones and forgotten together when they fill up. The
+    computation may add values of parts of chunks."""
 
     def __init__(self, compute, limit: int = CACHE_BYTES):
         self._compute, self._limit, self._size, self.values = compute, limit, 0, {}
@@ -65,9 +67,9 @@ class ChunkCache:
     def learn(self, chunks: set[str]) -> dict:
         if self._size > self._limit:
             self.values, self._size = {}, 0
-        new = list(chunks.difference(self.values))
+        new, before = list(chunks.difference(self.values)), len(self.values)
         self.values.update(zip(new, self._compute(new), strict=True))
-        self._size += sum(map(len, new)) * 4 + 150 * len(new)
+        self._size += sum(map(len, new)) * 4 + 150 * (len(self.values) - before)
         return self.values
 
 
@@ -93,27 +95,34 @@ class Encoder:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _part(self, part: str, spaced: bool) -> bytes:
-        """Ids of one pre-token. A Latin word goes straight to the tokenizer's model."""
+        """Ids of one pre-token. A Latin word goes straight to the tokenizer's model, once."""
         if not part[0].isalpha():
             part = " " + part if spaced else part
             if part not in self._marks:
                 self._marks[part] = self._ids(part)
             return self._marks[part]
-        if spaced and part in self._cache.values:
-            return self._cache.values[part]
         word = part.lower() if self._lower else part
-        letters = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
-        return array("I", [t.id for t in self._model.tokenize(self._space + letters if spaced else letters)]).tobytes()
+        chunk, known = word if spaced or not self._space else " " + word, self._cache.values
+        if chunk not in known:
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+            tokens = self._model.tokenize(self._space + letters if spaced else letters)
+            known[chunk] = array("I", [t.id for t in tokens]).tobytes()
+        return known[chunk]
 
     def _new(self, chunks: list[str]) -> list[bytes]:
         """Most new chunks are Latin words with marks and line ends between them, each a pre-token of its
-        own; the rest goes through the whole tokenizer."""
+        own; the rest goes through the whole tokenizer. Many chunks share a word and differ in marks or
+        case only, so a word is encoded once for all of them."""
         found, others = [], []
         for i, chunk in enumerate(chunks):
-            spaced = chunk[0] != " "
-            if _plain(chunk, 0 if spaced else 1):
+            if match := _marked(chunk):
+                word, marks = match.groups()
+                ids = self._part(word, True)
+                found.append(ids + self._part(marks, False) if marks else ids)
+            elif _plain(chunk, 0 if chunk[0] != " " else 1):
                 first, *rest = _parts(chunk) or [""]
-                found.append(b"".join([self._part(first, spaced), *(self._part(p, False) for p in rest)]) if first else b"")
+                ids = [self._part(first, chunk[0] != " ")] if first else []
+                found.append(b"".join([*ids, *(self._part(p, False) for p in rest)]))
             else:
                 found.append(b"")
                 others.append(i)
