@@ -43,7 +43,8 @@ class PieceTransducer:
         self._output = {i: p.encode() for p, i in self._ids.items()} | {i: bytes([b]) for b, i in self._bytes.items()}
         self._starts = {p[:n] for p in self._ids for n in range(1, len(p) + 1)}
         self._joins: dict[tuple[str, str], bool] = {}
-        self._cache = ChunkCache(lambda chunks: [array("I", self.shortest_path(c)).tobytes() for c in chunks])
+        self._cache = ChunkCache(lambda chunks: [self._new(c) for c in chunks])
+        self._neighbours = {p[i:i + 2] for p in self._ids for i in range(len(p) - 1)}
         # A piece holds a space only at its start or throughout: cut before a space between two others.
         self._chunks = re.compile(f"(?<=[^{SPACE}])(?={SPACE}[^{SPACE}])").split
 
@@ -96,6 +97,16 @@ class PieceTransducer:
             _, at, state = reached[at][state]
         return [i for part in reversed(ids) for i in part]
 
+    def _new(self, chunk: str) -> bytes:
+        """Characters that are neighbours in no piece never come together, so the input is cut between
+        them. Words that differ in the marks behind them share their path."""
+        cuts = [0, *(i for i in range(1, len(chunk)) if chunk[i - 1:i + 1] not in self._neighbours), len(chunk)]
+        known, parts = self._cache.values, [chunk[a:b] for a, b in zip(cuts, cuts[1:])]
+        for part in parts:
+            if part not in known:
+                known[part] = array("I", self.shortest_path(part)).tobytes()
+        return b"".join(map(known.__getitem__, parts))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         for part in text_slices(texts):
