@@ -63,8 +63,13 @@ class NeighbourVote:
     @classmethod
     def fit(cls, terms: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> NeighbourVote:
         weights = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-        _, _, axes = np.linalg.svd(unit_rows(terms * weights), full_matrices=False)
-        to_space = (weights[:, None] * axes[:dimensions].T).astype(np.float32)
+        # The right singular vectors, from the terms' products summed over blocks: no second table of all rows.
+        products = np.zeros((terms.shape[1],) * 2)
+        for start in range(0, len(terms), BLOCK_ROWS):
+            rows = unit_rows(terms[start:start + BLOCK_ROWS] * weights)
+            products += rows.T @ rows
+        axes = np.linalg.eigh(products)[1][:, ::-1]
+        to_space = (weights[:, None] * axes[:, :min(dimensions, len(terms))]).astype(np.float32)
         return cls(to_space, unit_rows(terms @ to_space), labels.astype(np.float32))
 
     def score(self, terms: np.ndarray, neighbours: int = NEIGHBOURS) -> np.ndarray:
