@@ -68,7 +68,7 @@ def describe_sets(texts: DataFrame, path: str) -> None:
             pa.array([zlib.compress(c.tobytes(), 1) for c in np.split(counts, COUNT_CHUNKS)], pa.binary())], names=names)
 
     texts.mapInArrow(describe, "doc_id bigint, n_shingles bigint, set_key bigint, part bigint, chunk int, counts binary"
-                     ).write.partitionBy("chunk").parquet(path)
+                     ).withColumn("is_count", F.col("chunk").isNotNull()).write.partitionBy("is_count").parquet(path)
 
 
 def shingle_counts(tables: DataFrame) -> np.ndarray:
@@ -197,9 +197,9 @@ def similar_components(docs: DataFrame) -> DataFrame:
     path = scratch_path(spark, "parity-join")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     describe_sets(texts, path)
-    stored = spark.read.schema("doc_id bigint, n_shingles bigint, set_key bigint, part bigint, counts binary, chunk int").parquet(path)
-    sets = stored.filter("chunk is null").select("doc_id", "n_shingles", "set_key")
-    groups = candidate_groups(texts, shingle_counts(stored.filter("chunk is not null").select("part", "chunk", "counts")))
+    stored = spark.read.schema("doc_id bigint, n_shingles bigint, set_key bigint, part bigint, chunk int, counts binary, is_count boolean").parquet(path)
+    sets = stored.filter("not is_count").select("doc_id", "n_shingles", "set_key")
+    groups = candidate_groups(texts, shingle_counts(stored.filter("is_count").select("part", "chunk", "counts")))
 
     equal = ["n_shingles", "set_key"]
     firsts = sets.filter("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("_copies"))
