@@ -18,6 +18,27 @@ DAILY_COLUMNS = ["symbol", "date", "avg_price", "min_price", "max_price", "volat
 VOL_COLUMNS = ["symbol", "date", "daily_volatility", "intraday_range_pct", "atr_approx", "volume_volatility",
                "large_moves_count", "annualized_volatility", "volatility_rank"]
 
+# What a day's volatility needs of each quote.
+_VOL_INPUT = ["symbol", *QUOTE_ORDER, "high", "low", "previous_close", "price_change_pct"]
+
+
+def _latest_day_start(quotes: DataFrame) -> F.Column:
+    """Start of the latest quoted UTC day, as a subquery whose value reaches the scan as a filter."""
+    return quotes.agg(F.date_trunc("day", F.max("timestamp"))).scalar()
+
+
+def latest_day(quotes: DataFrame) -> DataFrame:
+    """Quotes of the latest UTC day; daily statistics of that day need no others."""
+    return quotes.filter(F.col("timestamp") >= _latest_day_start(quotes))
+
+
+def latest_day_and_previous(quotes: DataFrame) -> DataFrame:
+    """Quotes of the latest UTC day and each symbol's last quote before it, from which the day's first
+    return is taken. Only the latest date's volatility metrics are whole over these rows."""
+    earlier = quotes.filter(F.col("timestamp").isNull() | (F.col("timestamp") < _latest_day_start(quotes)))
+    last = earlier.groupBy("symbol").agg(F.max_by(F.struct(*_VOL_INPUT[1:]), F.struct(*QUOTE_ORDER)).alias("q"))
+    return latest_day(quotes).select(*_VOL_INPUT).unionByName(last.select("symbol", "q.*"))
+
 
 def recent_daily_stats(daily: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     out = daily.filter(F.col("date") >= F.lit(as_of - timedelta(days=days)))

@@ -38,6 +38,14 @@ def _vol(spark, tables_dir, quotes: DataFrame | None = None):
     return analytics.volatility_metrics(quotes if quotes is not None else _quotes(spark, tables_dir), DEFAULT.features)
 
 
+def _latest_daily(spark, tables_dir):
+    return analytics.daily_stats(views.latest_day(_quotes(spark, tables_dir)))
+
+
+def _latest_vol(spark, tables_dir):
+    return _vol(spark, tables_dir, views.latest_day_and_previous(_quotes(spark, tables_dir)))
+
+
 def recent_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     since = REPORT_DATE.toordinal() - 7
     start = datetime.fromordinal(since).replace(tzinfo=timezone.utc)
@@ -47,7 +55,7 @@ def recent_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_volatile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.most_volatile(_vol(spark, tables_dir))
+    return views.most_volatile(_latest_vol(spark, tables_dir))
 
 
 def feature_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,11 +74,11 @@ def daily_volume_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.market_summary(_daily(spark, tables_dir))
+    return views.market_summary(_latest_daily(spark, tables_dir))
 
 
 def cross_symbol_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.cross_symbol_comparison(_daily(spark, tables_dir), _vol(spark, tables_dir))
+    return views.cross_symbol_comparison(_latest_daily(spark, tables_dir), _latest_vol(spark, tables_dir))
 
 
 def momentum_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,8 +107,7 @@ def portfolio_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    q = _quotes(spark, tables_dir)
-    return views.data_freshness(analytics.daily_stats(q), _features(spark, tables_dir, q), _vol(spark, tables_dir, q))
+    return views.data_freshness(_latest_daily(spark, tables_dir), _features(spark, tables_dir), _latest_vol(spark, tables_dir))
 
 
 def newest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from quotelake import tables
+from quotelake.operators import analytics, views
 from quotelake.plans import forum, reports
 
 
@@ -20,6 +22,20 @@ def test_filters_reach_the_scan(spark, sf001, query, pushed):
     assert pushed in plan_of(query(spark, sf001))
 
 
+@pytest.mark.parametrize("query", [reports.market_summary, reports.most_volatile, reports.cross_symbol_comparison])
+def test_latest_date_reports_filter_the_scan(spark, sf001, query):
+    assert re.search(r"DataFilters: \[[^\]]*timestamp#\d+ >= \w*[Ss]ubquery", plan_of(query(spark, sf001)))
+
+
+def test_latest_day_volatility_equals_that_of_the_whole_history(spark, sf0001):
+    quotes = tables.quotes(spark, sf0001)
+    whole = views.most_volatile(analytics.volatility_metrics(quotes)).collect()
+    latest = views.most_volatile(analytics.volatility_metrics(views.latest_day_and_previous(quotes))).collect()
+    assert whole and [r.symbol for r in latest] == [r.symbol for r in whole]
+    for column in ("daily_volatility", "intraday_range_pct", "atr_approx"):
+        assert [r[column] for r in latest] == pytest.approx([r[column] for r in whole], nan_ok=True)
+
+
 def test_daily_report_reads_only_needed_columns(spark, sf001):
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan_of(reports.market_summary(spark, sf001))).group(1)
     assert "open" not in schema and "pipeline_version" not in schema
