@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -18,10 +20,13 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 # A word that says a secret may follow within a few characters.
 SENSITIVE = re.compile(r"(pass(word|wd|phrase)|secret|token|api_?key|private|credential|auth|bearer|signature)", re.I | re.A)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
+# Characters that secrets are made of, up to the last digit and to the end; candidates start before that digit.
+STRETCH = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{16})([A-Za-z0-9+/_=-]*[0-9])[A-Za-z0-9+/_=-]*")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 REACH = 64
 AROUND = 2048
 MIN_NOVELTY = 0.8
+PART = 128  # long random text compresses by its alphabet alone, so novelty is measured on parts
 
 # Names and fragments that code is full of; strings made of these are no secrets.
 IDENTIFIERS = (
@@ -32,33 +37,48 @@ IDENTIFIERS = (
     "import return function class public static void string integer boolean null true false")
 
 
-def novelty(candidate: str, around: str) -> float:
-    """Bytes that the candidate adds to a text which the compressor knows already, per byte of its own."""
+def is_novel(candidate: str, around: str) -> bool:
+    """Whether some part of the candidate adds nearly all its bytes to a text which the compressor knows already."""
     known = zstandard.ZstdCompressionDict((IDENTIFIERS + around).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_dict_id=False)
-    data = candidate.encode()
-    return (len(compressor.compress(data)) - len(compressor.compress(b""))) / len(data)
+    empty, data = len(compressor.compress(b"")), candidate.encode()
+    size = -(-len(data) // -(-len(data) // PART))
+    parts = (data[i:i + size] for i in range(0, len(data), size))
+    return any(len(compressor.compress(part)) - empty >= MIN_NOVELTY * len(part) for part in parts)
+
+
+def free_candidates(text: str, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Whole strings that may be secrets, by place, without those that overlap a known span."""
+    ends = list(accumulate((b for _, b in sorted(known)), max))
+    starts = [a for a, _ in sorted(known)]
+    found = [m.span() for s in STRETCH.finditer(text) for m in CANDIDATE.finditer(text, *s.span()) if m.start() < s.end(1)]
+    return [(a, b) for a, b in found if (i := bisect_left(starts, b)) == 0 or ends[i - 1] <= a]
+
+
+def novel_strings(text: str, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    words = [m.end() for m in SENSITIVE.finditer(text)]
+    if not words:
+        return []
+    found, done, strings = [], 0, free_candidates(text, known)
+    starts = [a for a, _ in strings]
+    for word in words:
+        first, done = max(done, bisect_left(starts, word)), max(done, bisect_right(starts, word + REACH))
+        for a, b in strings[first:done]:
+            if is_novel(text[a:b], text[max(0, a - AROUND):a] + text[b:b + AROUND]):
+                found.append((a, b))
+    return found
 
 
 def find_secrets(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) in code points, by start and then kind.
 
-    The three known shapes are found each for itself and may overlap. A ``novel`` span lies within ``REACH``
-    characters of a sensitive word and overlaps none of them.
+    The three known shapes are found each for itself and may overlap. A ``novel`` span starts within ``REACH``
+    characters after a sensitive word, is as long as the string there, and overlaps none of them.
     """
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    taken, done = list(spans), 0
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(done, word.end()), min(len(text), word.end() + REACH + 512)):
-            if m.start() > word.end() + REACH:
-                break
-            done = m.end()
-            if all(m.end() <= a or b <= m.start() for a, _, b in taken):
-                around = text[max(0, m.start() - AROUND):m.start()] + text[m.end():m.end() + AROUND]
-                if novelty(m.group(), around) >= MIN_NOVELTY:
-                    spans.append((m.start(), 3, m.end()))
+    spans += [(a, 3, b) for a, b in novel_strings(text, [(a, b) for a, _, b in spans])]
     return [(a, KINDS[k], b) for a, k, b in sorted(spans)]
 
 

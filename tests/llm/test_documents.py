@@ -141,6 +141,16 @@ def test_find_secrets(text, want):
     assert secret_scan.find_secrets(text) == want
 
 
+def made_up_key(size, seed=5):
+    """Random characters in the shape of a key, made up for the tests."""
+    return "".join(random.Random(seed).choices(string.ascii_letters + string.digits + "+/", k=size))
+
+
+@pytest.mark.parametrize("size", [100, 577, 1624, 50_000])
+def test_long_secrets_go_whole(size):
+    assert secret_scan.redacted(f"the private key {made_up_key(size)}== is here") == "the private key [secret] is here"
+
+
 def test_redaction_keeps_rows_and_clean_texts(spark, odd_docs):
     docs = odd_docs.unionByName(odd_docs.limit(1).withColumn("doc_id", F.lit(99)).withColumn("text", F.lit(f"see api_key={HEX} here")))
     before = {r.doc_id: r for r in docs.collect()}
