@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -18,11 +17,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-# A word that says a secret may follow within a few characters.
+# A word that says a secret may be within a few characters.
 SENSITIVE = re.compile(r"(pass(word|wd|phrase)|secret|token|api_?key|private|credential|auth|bearer|signature)", re.I | re.A)
 # Characters that secrets are made of, up to the last digit and to the end; candidates start before that digit.
 STRETCH = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{16})([A-Za-z0-9+/_=-]*[0-9])[A-Za-z0-9+/_=-]*")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# The last line of a private key can be short.
+LAST_LINE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/]++={0,2}+(?=(?:\\[nr]|\s)++-----END [A-Z0-9 ]*PRIVATE KEY)")
 REACH = 64
 AROUND = 2048
 MIN_NOVELTY = 0.8
@@ -47,24 +48,46 @@ def is_novel(candidate: str, around: str) -> bool:
     return any(len(compressor.compress(part)) - empty >= MIN_NOVELTY * len(part) for part in parts)
 
 
-def free_candidates(text: str, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Whole strings that may be secrets, by place, without those that overlap a known span."""
-    ends = list(accumulate((b for _, b in sorted(known)), max))
-    starts = [a for a, _ in sorted(known)]
-    found = [m.span() for s in STRETCH.finditer(text) for m in CANDIDATE.finditer(text, *s.span()) if m.start() < s.end(1)]
-    return [(a, b) for a, b in found if (i := bisect_left(starts, b)) == 0 or ends[i - 1] <= a]
+def separate(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches that the spans cover, by place; none overlap."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if out and a < out[-1][1]:
+            out[-1] = out[-1][0], max(out[-1][1], b)
+        else:
+            out.append((a, b))
+    return out
+
+
+def candidates(text: str) -> set[tuple[int, int]]:
+    """Whole strings that may be secrets."""
+    found = {m.span() for s in STRETCH.finditer(text) for m in CANDIDATE.finditer(text, *s.span()) if m.start() < s.end(1)}
+    return found | {m.span() for m in LAST_LINE.finditer(text)} if "-----END " in text else found
 
 
 def novel_strings(text: str, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    words = [m.end() for m in SENSITIVE.finditer(text)]
-    if not words:
+    """Novel strings outside the known spans that are near a sensitive word, or near a secret that is
+    so itself: the lines of a key and the parts of a token follow each other."""
+    near = [m.span() for m in SENSITIVE.finditer(text)]
+    if not near:
         return []
-    found, done, strings = [], 0, free_candidates(text, known)
-    starts = [a for a, _ in strings]
-    for word in words:
-        first, done = max(done, bisect_left(starts, word)), max(done, bisect_right(starts, word + REACH))
-        for a, b in strings[first:done]:
-            if is_novel(text[a:b], text[max(0, a - AROUND):a] + text[b:b + AROUND]):
+    known = separate(known)
+    ends = [b for _, b in known]
+    free = {(a, b) for a, b in candidates(text) if (i := bisect_right(ends, a)) == len(known) or known[i][0] >= b}
+    strings = sorted(free.union(known))
+    starts, ends = [a for a, _ in strings], [b for _, b in strings]
+    found, seen = [], set()
+    while near:
+        start, end = near.pop()
+        for i in range(bisect_left(ends, start - REACH), bisect_right(starts, end + REACH)):
+            if i in seen:
+                continue
+            seen.add(i)
+            a, b = strings[i]
+            if (a, b) not in free:
+                near.append((a, b))
+            elif is_novel(text[a:b], text[max(0, a - AROUND):a] + text[b:b + AROUND]):
+                near.append((a, b))
                 found.append((a, b))
     return found
 
@@ -72,8 +95,8 @@ def novel_strings(text: str, known: list[tuple[int, int]]) -> list[tuple[int, in
 def find_secrets(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) in code points, by start and then kind.
 
-    The three known shapes are found each for itself and may overlap. A ``novel`` span starts within ``REACH``
-    characters after a sensitive word, is as long as the string there, and overlaps none of them.
+    The three known shapes are found each for itself and may overlap. A ``novel`` span lies within ``REACH``
+    characters of a sensitive word, or of another secret for which that holds, and overlaps none of them.
     """
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]

@@ -151,6 +151,23 @@ def test_long_secrets_go_whole(size):
     assert secret_scan.redacted(f"the private key {made_up_key(size)}== is here") == "the private key [secret] is here"
 
 
+@pytest.mark.parametrize("size", [1624, 3272])
+@pytest.mark.parametrize("begin", ["-----BEGIN PRIVATE KEY-----\n", ""])
+def test_all_lines_of_a_key_are_found(size, begin):
+    """Also where the text starts within the key, and where the last line is short."""
+    lines = [made_up_key(size)[i:i + 64] for i in range(0, size, 64)]
+    end = "\n-----END PRIVATE KEY-----"
+    assert secret_scan.redacted(begin + "\n".join(lines) + end) == begin + "\n".join(["[secret]"] * len(lines)) + end
+
+
+def test_secrets_around_a_word():
+    a, b, c, d = (made_up_key(n, seed=n).replace("+", "x") for n in (36, 120, 43, 20))
+    assert secret_scan.redacted(f"bearer {a}.{b}.{c} of") == "bearer [secret].[secret].[secret] of"
+    assert secret_scan.redacted(f"{d} is the token") == "[secret] is the token"
+    assert secret_scan.redacted(f"/token/{d} of") == "[secret] of"
+    assert secret_scan.redacted(f"{d}{' ' * 65}token{' ' * 65}{d[::-1]}") == f"{d}{' ' * 65}token{' ' * 65}{d[::-1]}"
+
+
 def test_redaction_keeps_rows_and_clean_texts(spark, odd_docs):
     docs = odd_docs.unionByName(odd_docs.limit(1).withColumn("doc_id", F.lit(99)).withColumn("text", F.lit(f"see api_key={HEX} here")))
     before = {r.doc_id: r for r in docs.collect()}
