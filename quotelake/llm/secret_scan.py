@@ -48,6 +48,19 @@ def is_novel(candidate: str, around: str) -> bool:
     return any(len(compressor.compress(part)) - empty >= MIN_NOVELTY * len(part) for part in parts)
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text around a candidate. Copies of it, whole or of a string within it, are blanked, since a
+    secret that is repeated is still one; copies that the border cuts are too."""
+    own, size = text[start:end], end - start
+
+    def without_copies(part: str) -> str:
+        part = part.replace(own, " " * size)
+        return CANDIDATE.sub(lambda m: " " * len(m.group()) if m.group() in own else m.group(), part)
+
+    return (without_copies(text[max(0, start - AROUND - size):start])[-AROUND:]
+            + without_copies(text[end:end + AROUND + size])[:AROUND])
+
+
 def separate(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The stretches that the spans cover, by place; none overlap."""
     out: list[tuple[int, int]] = []
@@ -86,7 +99,7 @@ def novel_strings(text: str, known: list[tuple[int, int]]) -> list[tuple[int, in
             a, b = strings[i]
             if (a, b) not in free:
                 near.append((a, b))
-            elif is_novel(text[a:b], text[max(0, a - AROUND):a] + text[b:b + AROUND]):
+            elif is_novel(text[a:b], surroundings(text, a, b)):
                 near.append((a, b))
                 found.append((a, b))
     return found

@@ -135,7 +135,10 @@ KEY, HEX, LONG = "AKIA" + "Q7" * 8, "0a1b" * 10, "q9Zx7Lw2Vt5Rk8Np3Mb6"
     (f"api_key={HEX}", [(0, "assign", 48), (8, "hex", 48)]),
     (f"bearer {LONG} of", [(7, "novel", 27)]),
     (f"a plain {LONG} of", []),
-    (f"auth {LONG}, {LONG}", []),  # explained by its own surroundings
+    (f"auth {LONG}, {LONG}", [(5, "novel", 25), (27, "novel", 47)]),
+    (f"auth {LONG}, id/{LONG}", [(5, "novel", 25), (27, "novel", 50)]),
+    (f"auth {LONG}{' ' * 2040}auth {LONG}", [(5, "novel", 25), (2070, "novel", 2090)]),
+    ("auth some/long_name_of_2_things, other/long_name_of_2_things", []),  # explained by its surroundings
 ])
 def test_find_secrets(text, want):
     assert secret_scan.find_secrets(text) == want
