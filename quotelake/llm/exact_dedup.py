@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.own_rows import without_rows
 from quotelake.session import DISK_STATE, scratch_path, sql_conf
 
 
@@ -91,6 +92,5 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, without the documents that ``exact_groups`` drops."""
-    dropped = exact_groups(docs).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """``docs`` with all its columns, with one row of each group of equal texts: that with the largest doc_id."""
+    return without_rows(docs, lambda rows: exact_groups(rows).filter("not kept"), F.asc_nulls_first)

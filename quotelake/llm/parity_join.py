@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
+from quotelake.llm.own_rows import without_rows
 from quotelake.llm.tokens import text_slices
 from quotelake.llm.words import mixed, shingle_sets
 from quotelake.session import scratch_path
@@ -215,5 +216,4 @@ def similar_components(docs: DataFrame) -> DataFrame:
 
 def drop_similar(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, with only the first document of each component."""
-    dropped = similar_components(docs).filter("component_id <> doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return without_rows(docs, lambda rows: similar_components(rows).filter("component_id <> doc_id"), F.asc_nulls_last)

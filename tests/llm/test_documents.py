@@ -85,6 +85,16 @@ def test_blocks_of_a_large_group_link_like_one(spark, monkeypatch):
     assert {i: roots.get(i, i) for i in want} == {i: c for i, (_, c) in want.items()}
 
 
+@pytest.mark.parametrize("drop, kept_id", [(exact_dedup.drop_exact_copies, 8), (parity_join.drop_similar, 7)])
+def test_one_row_stays_of_each_text(spark, drop, kept_id):
+    """Rows without a doc_id, with a repeated one, and two texts under one doc_id."""
+    same, lone, twice, alone = (" ".join(f"{w}{i}" for i in range(9)) for w in "abcd")
+    rows = [(None, same), (7, same), (8, same), (7, lone), (8, alone), (None, twice), (None, twice), (9, lone + "x"), (9, lone + "x")]
+    got = drop(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = [(kept_id, same), (7, lone), (8, alone), (None, twice), (9, lone + "x")]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (40, 50), (40, 45), (60, 60)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
