@@ -14,9 +14,12 @@ from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CACHE_BYTES = 96 << 20
 SLICE_CHARS = 1 << 18  # chunks of one slice stay in the processor's cache
+ENCODE_CHARS = 1 << 21
 
 LATIN, MARK = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:;=?@*_"
 _plain = re.compile(rf"(?:[{LATIN}]++|[{MARK}]{{1,4}}+(?![{MARK}])|\n(?!\s))*+\Z").match
@@ -24,6 +27,11 @@ _marked = re.compile(rf"([{LATIN}]++)([{MARK}]{{0,4}}+)\Z").match
 _parts = re.compile(rf"[{LATIN}]+|[{MARK}]+|\n").findall
 _chunks = re.compile(r" (?=\S)").split
 
+# Texts in which a space stands first, last or beside other white space, or that hold the mark itself.
+FIRST = "\x01"
+ODD_SPACES = (rf"^ | $|{FIRST}| [\s\x0b\x1c-\x1f\x{{85}}\x{{a0}}\x{{1680}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}"
+              r"\x{202f}\x{205f}\x{3000}]")
+
 
 def byte_letters() -> list[str]:
     """The letter that stands for each byte in a byte-level vocabulary: printable Latin-1 characters for
@@ -57,6 +65,34 @@ def text_slices(texts: Sequence[str], chars: int = SLICE_CHARS) -> Iterator[slic
         yield slice(start, len(texts))
 
 
+def distinct_chunks(texts: Sequence[str], odd: str = ODD_SPACES) -> tuple[list[int], list[str], np.ndarray, np.ndarray]:
+    """Places of the texts that were split, their distinct chunks as ``split_chunks`` gives them, the number of the
+    chunk at each place of these texts in a row, and how many chunks each has.
+
+    Texts that match ``odd`` are left out. The others are split and their chunks compared without making a
+    Python object of each.
+    """
+    column = pa.array(texts, pa.string())
+    even = pc.invert(pc.match_substring_regex(column, odd))
+    lists = pc.split_pattern(pc.binary_join_element_wise(FIRST, column.filter(even), ""), " ")
+    found = lists.flatten().dictionary_encode()
+    words = [" " + w[1:] if w[:1] == FIRST else w for w in found.dictionary.to_numpy(zero_copy_only=False).tolist()]
+    return (np.flatnonzero(even.to_numpy(zero_copy_only=False)).tolist(), words, found.indices.to_numpy(),
+            pc.list_value_length(lists).to_numpy())
+
+
+def joined(parts: Sequence[bytes], codes: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
+    """For each count in turn, that many of the following codes' parts as one string. Parts hold 4-byte values."""
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+    values, starts = np.frombuffer(b"".join(parts), "<u4"), np.cumsum(sizes) - sizes
+    each = sizes[codes]
+    ends = np.cumsum(each)
+    out = values[np.repeat(starts[codes] - ends + each, each) + np.arange(ends[-1] if len(ends) else 0)]
+    limits = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+    for a, b in zip(limits, limits[1:]):
+        yield out[a:b].tobytes()
+
+
 class ChunkCache:
     """Values of chunks, computed in bulk for new ones and forgotten together when they fill up. The
     computation may add values of parts of chunks."""
@@ -72,6 +108,14 @@ class ChunkCache:
         self._size += sum(map(len, new)) * 4 + 150 * (len(self.values) - before)
         return self.values
 
+    def take(self, chunks: list[str]) -> list:
+        """The value of each of these distinct chunks."""
+        found = list(map(self.values.get, chunks))
+        if None in found:
+            values = self.learn({c for c, v in zip(chunks, found) if v is None})
+            found = [values[c] if v is None else v for c, v in zip(chunks, found)]
+        return found
+
 
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids, without added special tokens."""
@@ -94,20 +138,25 @@ class Encoder:
     def _ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _part(self, part: str, spaced: bool) -> bytes:
-        """Ids of one pre-token. A Latin word goes straight to the tokenizer's model, once."""
-        if not part[0].isalpha():
-            part = " " + part if spaced else part
-            if part not in self._marks:
-                self._marks[part] = self._ids(part)
-            return self._marks[part]
-        word = part.lower() if self._lower else part
-        chunk, known = word if spaced or not self._space else " " + word, self._cache.values
-        if chunk not in known:
+    def _word(self, word: str, spaced: bool) -> bytes:
+        """Ids of a Latin word, which goes straight to the tokenizer's model, once."""
+        word = word.lower() if self._lower else word
+        chunk = word if spaced or not self._space else " " + word
+        ids = self._cache.values.get(chunk)
+        if ids is None:
             letters = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
             tokens = self._model.tokenize(self._space + letters if spaced else letters)
-            known[chunk] = array("I", [t.id for t in tokens]).tobytes()
-        return known[chunk]
+            self._cache.values[chunk] = ids = array("I", [t.id for t in tokens]).tobytes()
+        return ids
+
+    def _part(self, part: str, spaced: bool) -> bytes:
+        """Ids of one pre-token."""
+        if part[0].isalpha():
+            return self._word(part, spaced)
+        part = " " + part if spaced else part
+        if part not in self._marks:
+            self._marks[part] = self._ids(part)
+        return self._marks[part]
 
     def _new(self, chunks: list[str]) -> list[bytes]:
         """Most new chunks are Latin words with marks and line ends between them, each a pre-token of its
@@ -115,10 +164,11 @@ class Encoder:
         case only, so a word is encoded once for all of them."""
         found, others = [], []
         for i, chunk in enumerate(chunks):
-            if match := _marked(chunk):
+            if chunk.isascii() and chunk.isalpha():
+                found.append(self._word(chunk, True))
+            elif match := _marked(chunk):
                 word, marks = match.groups()
-                ids = self._part(word, True)
-                found.append(ids + self._part(marks, False) if marks else ids)
+                found.append(self._word(word, True) + self._part(marks, False) if marks else self._word(word, True))
             elif _plain(chunk, 0 if chunk[0] != " " else 1):
                 first, *rest = _parts(chunk) or [""]
                 ids = [self._part(first, chunk[0] != " ")] if first else []
@@ -144,11 +194,11 @@ class Encoder:
         return self._ending[1]
 
     def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
-        for part in text_slices(texts):
-            split = [split_chunks(t) for t in texts[part]]
-            ids = self._cache.learn(set().union(*split))
-            for chunks in split:
-                yield b"".join(map(ids.__getitem__, chunks))
+        for part in text_slices(texts, ENCODE_CHARS):
+            places, chunks, codes, counts = distinct_chunks(texts[part])
+            found = dict(zip(places, joined(self._cache.take(chunks), codes, counts)))
+            for i, text in enumerate(texts[part]):
+                yield found[i] if i in found else b"".join(self._cache.take(split_chunks(text)))
 
 
 @functools.lru_cache(maxsize=2)
