@@ -118,15 +118,17 @@ class ChunkCache:
 
 
 class Encoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, without added special tokens."""
+    """Encodes texts as little-endian unsigned 32-bit ids, without added special tokens. Special strings inside
+    a text are tokens of their own, or ordinary text if ``special`` is false."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core already
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = not special
         self._model = self._tokenizer.model
         self._letters = dict(enumerate(byte_letters()))
         self._space = self._letters[32] if self._ids(" a") != self._ids("a") else ""
@@ -183,6 +185,10 @@ class Encoder:
                 found[i] = array("I", e.ids).tobytes()
         return found
 
+    def chunk_ids(self, chunks: list[str]) -> list[bytes]:
+        """Ids of chunks as ``split_chunks`` gives them."""
+        return self._cache.take(chunks)
+
     def ending_with(self, ends: tuple[str, ...]) -> np.ndarray:
         """For each id, whether its text ends so."""
         if self._ending is None or self._ending[0] != ends:
