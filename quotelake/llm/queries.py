@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.llm import counting, exact_dedup, packing, parity_join, quality, secret_scan, sharding, transducer, vantage, wavelet
+from quotelake.llm import (alignment, counting, exact_dedup, language, packing, parity_join, quality, secret_scan,
+                           sharding, transducer, vantage, wavelet)
 from quotelake.session import scratch_path
 
 
@@ -69,3 +70,14 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents dealt into 24 shards of equal mixture."""
     return sharding.interleaved_shards(table(spark, tables_dir, "documents"), shards=24)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.alignment_figures(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                       tokenizer_file("piece_bpe_32k.model"))
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document."""
+    return language.identify_languages(table(spark, tables_dir, "documents"))
