@@ -16,10 +16,11 @@ import functools
 import hashlib
 import json
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,36 +42,42 @@ RESULT_SCHEMA = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_link
 _words = re.compile(r"(?<=[^ ]) (?=\S)").split
 
 
+@functools.cache
+def from_the_middle(count: int) -> tuple[int, ...]:
+    """The numbers below ``count``, those near the middle first."""
+    return tuple(sorted(range(count), key=lambda x: abs(2 * x - count + 1)))
+
+
 def common_groups(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     """How many tokens of either side lie before the end of each group, from the tokens' ends in ascending order. The last
     ends of both sides are equal."""
     groups, open_ = [], [(0, len(a), 0, len(b))]
     while open_:
         i, j, k, l = open_.pop()
-        middle, cut = (i + j - 1) // 2, None
-        for x in sorted(range(i, j - 1), key=lambda x: abs(x - middle)) if j - i <= 8 else near(middle, i, j - 1):
-            y = bisect_left(b, a[x], k, l - 1)
-            if y < l - 1 and b[y] == a[x]:
-                cut = x + 1, y + 1
-                break
-        if cut:
-            open_ += [(cut[0], j, cut[1], l), (i, cut[0], k, cut[1])]
+        if j - i > 1 and l - k > 1:
+            count, last = j - i - 1, l - 1
+            for x in from_the_middle(count) if count < 64 else near(count // 2, count):
+                y = bisect_left(b, a[i + x], k, last)
+                if y < last and b[y] == a[i + x]:
+                    open_ += (i + x + 1, j, y + 1, l), (i, i + x + 1, k, y + 1)
+                    break
+            else:
+                groups.append((j, l))
         else:
             groups.append((j, l))
     return groups
 
 
-def near(middle: int, first: int, end: int) -> Iterator[int]:
-    """The numbers from ``first`` up to ``end``, those near the middle first."""
-    for step in range(max(middle - first, end - middle) + 1):
-        if first <= middle - step < end:
+def near(middle: int, end: int) -> Iterator[int]:
+    """The numbers below ``end``, those near ``middle`` first, one at a time."""
+    for step in range(end):
+        if middle - step >= 0:
             yield middle - step
-        if step and first <= middle + step < end:
+        if step and middle + step < end:
             yield middle + step
 
 
-@dataclass(frozen=True)
-class Aligned:
+class Aligned(NamedTuple):
     """One word in both tokenizers. ``groups`` lists the ids as text, ``links`` the linked ids as 4-byte pairs (a, b)."""
 
     n_a: int
@@ -91,12 +98,14 @@ class Aligner:
 
         self._first, self._second = Encoder(definition, special=False), SentencePieceProcessor(model_proto=model)
         letters = {c: b for b, c in enumerate(byte_letters())}
-        self._size_a = {i: len(t) for t, i in json.loads(definition)["model"]["vocab"].items()}
-        self._text_a = {i: bytes(map(letters.__getitem__, t)) for t, i in json.loads(definition)["model"]["vocab"].items()}
+        vocabulary = json.loads(definition)["model"]["vocab"]
+        self._text_a = {i: bytes(map(letters.get, t)) for t, i in vocabulary.items() if letters.keys() >= set(t)}
         pieces = [self._second.id_to_piece(i) for i in range(self._second.get_piece_size())]
         self._text_b = [bytes([int(p[3:5], 16)]) if self._second.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(pieces)]
-        self._cache = ChunkCache(self._new, CACHE_BYTES // 3)
+        self._size_a, self._size_b = {i: len(t) for i, t in self._text_a.items()}, list(map(len, self._text_b))
+        self._number = list(map(str, range(max(len(pieces), max(self._text_a) + 1))))
+        self._cache = ChunkCache(self._new, CACHE_BYTES)
 
     def _new(self, words: list[str]) -> list[Aligned | None]:
         plain = [w for w in words if w and w[0] != " "]
@@ -108,20 +117,18 @@ class Aligner:
                 for w, b in zip(words, self._second.encode(words, num_threads=1))]
 
     def _align(self, word: str, a: list[int], b: list[int]) -> Aligned | bool:
-        text = b" " + word.encode()
+        text = (" " + word).encode()
         if b"".join(map(self._text_b.__getitem__, b)) != text or b"".join(map(self._text_a.__getitem__, a)) != text:
             return False
-        if len(a) == 1 or len(b) == 1:
-            groups = [(len(a), len(b))]
-        else:
-            groups = common_groups(list(accumulate(map(self._size_a.__getitem__, a))),
-                                   list(accumulate(len(self._text_b[i]) for i in b)))
-        parts, links, i, k = [], [], 0, 0
+        groups = common_groups(list(accumulate(map(self._size_a.__getitem__, a))), list(accumulate(map(self._size_b.__getitem__, b))))
+        number, parts, links, i, k = self._number.__getitem__, [], array("I"), 0, 0
         for j, l in groups:
-            parts.append(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:l]))}")
-            links += a[j - 1], b[l - 1]
+            links.append(a[j - 1])
+            links.append(b[l - 1])
+            parts.append(f"{number(a[i]) if j - i == 1 else ','.join(map(number, a[i:j]))}|"
+                         f"{number(b[k]) if l - k == 1 else ','.join(map(number, b[k:l]))}")
             i, k = j, l
-        return Aligned(len(a), len(b), len(groups), ";".join(parts).encode(), np.array(links, "<u4").tobytes())
+        return Aligned(len(a), len(b), len(groups), ";".join(parts).encode(), links.tobytes())
 
     def align(self, texts: Sequence[str]) -> tuple[list[int], list[Aligned | bool], np.ndarray, np.ndarray]:
         """An order of the texts, the alignments of their words, the number of the alignment at each place of the texts

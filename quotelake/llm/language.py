@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.tokens import text_slices
 
 TRAINING_ROWS = 4096       # documents learnt from, at most
-ROWS_PER_LANGUAGE = 1024
+ROWS_PER_LANGUAGE = 1000    # up to this many Spark cuts each language before the shuffle
 PIECES, PIECE_CHARS = 4, 64  # of each of them
 STATES, FEATURES = 8, 8
 WINDOW_BYTES = 128

@@ -103,7 +103,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     sample = (labels.select(F.col("doc_id").cast("bigint").alias("_id"), F.col("quality").cast("double").alias("_label"))
               .filter("_id is not null and _label is not null").filter(~held_out(F.col("_id")))
               .orderBy(F.xxhash64("_id"), "_label").limit(rows))
-    texts = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select(
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select(
         "_id", "_label", F.coalesce("text", F.lit("")).alias("text"))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -95,6 +95,18 @@ def test_one_row_stays_of_each_text(spark, drop, kept_id):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
+@pytest.mark.parametrize("first_id", [0, None])
+def test_results_stay_with_columns_named_like_helpers(spark, odd_docs, first_id):
+    """Also where a missing doc_id makes the rows be numbered."""
+    docs = odd_docs.filter("doc_id > 2").unionByName(odd_docs.filter("doc_id = 2").withColumn("doc_id", F.lit(first_id).cast("bigint")))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(14)], "doc_id bigint, quality int")
+    clashing = docs.withColumns({c: F.lit(7) for c in ("_id", "_label", "_row", "row", "_rows", "_dropped", "dropped")})
+    for drop in (exact_dedup.drop_exact_copies, parity_join.drop_similar, lambda d: quality.drop_low_quality(d, labels)):
+        got, want = drop(clashing), drop(docs)
+        assert got.columns == clashing.columns and {tuple(r)[-7:] for r in got.collect()} == {(7,) * 7}
+        assert sorted(map(str, got.select(docs.columns).collect())) == sorted(map(str, want.collect()))
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (40, 50), (40, 45), (60, 60)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
