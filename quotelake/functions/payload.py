@@ -34,13 +34,18 @@ STRING_MAP = "map<string,string>"
 STRICT = {"allowSingleQuotes": "false"}
 
 
-def top_level(payload: Column) -> Column:
-    """The response as a map of key to value text; NULL when it is not one JSON object and nothing else.
+def is_one_value(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else.
 
     The parser stops at the end of the first value. Read as the first of two array elements, a
-    response with further text behind it fails to give both."""
-    both = F.from_json(F.concat(F.lit("["), payload, F.lit(",0]")), "array<string>", STRICT)
-    return F.when((F.size(both) == 2) & (both[1] == "0"), F.from_json(payload, STRING_MAP, STRICT))
+    value with further text behind it fails to give both."""
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT)
+    return F.coalesce((F.size(both) == 2) & (both[1] == "0"), F.lit(False))
+
+
+def top_level(payload: Column) -> Column:
+    """The response as a map of key to value text; NULL when it is not one JSON object and nothing else."""
+    return F.when(is_one_value(payload), F.from_json(payload, STRING_MAP, STRICT))
 
 
 def quote_object(payload: Column) -> Column:

@@ -47,7 +47,8 @@ def ml_features(quotes: DataFrame, settings: FeatureSettings = FeatureSettings()
     """Every quote column plus lags, moving averages, rolling stddevs, momentum and price change.
 
     Features are computed over the full history; then each symbol's first ``momentum_lag`` rows and
-    any row with a NULL (or NaN) price, volume or feature are dropped.
+    any row with a NULL (or NaN) price, volume or feature are dropped. ``place`` is the row's number in its
+    symbol's sequence; it alone tells apart two copies of one quote, whose features differ.
     """
     s, l, k = settings.short_rows, settings.long_rows, settings.momentum_lag
 
@@ -66,10 +67,11 @@ def ml_features(quotes: DataFrame, settings: FeatureSettings = FeatureSettings()
         ]
 
     base = quotes.select(*QUOTE_COLUMNS)
-    out = over_rows(base, "symbol", QUOTE_ORDER, columns, halo=max(l - 1, k, 1), hot_rows=settings.hot_rows)
+    out = over_rows(base, "symbol", QUOTE_ORDER, columns, halo=max(l - 1, k, 1), hot_rows=settings.hot_rows,
+                    place="place")
     out = out.withColumn("price_momentum_7d", pct_change(F.col("price"), F.col("price_lag_7")))
     out = out.withColumn("price_change", F.col("price") - F.col("price_lag_1"))
-    return out.select(*QUOTE_COLUMNS, *FEATURE_NAMES).dropna(subset=["price", "volume", *FEATURE_NAMES])
+    return out.select(*QUOTE_COLUMNS, *FEATURE_NAMES, "place").dropna(subset=["price", "volume", *FEATURE_NAMES])
 
 
 def _with_previous_price(quotes: DataFrame, keep: list[str], hot_rows: int | None) -> DataFrame:

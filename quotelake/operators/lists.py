@@ -113,3 +113,44 @@ def flag_watchlisted(trending: DataFrame, watchlist: DataFrame, top: int = 20) -
     present = watchlist.select(F.col("symbol").alias("ticker"), F.lit(True).alias("_in")).distinct()
     j = trending.filter(F.col("rank") <= top).join(small_side(present), "ticker", "left")
     return j.select("ticker", "mentions", F.col("rank").cast("int"), F.col("_in").isNotNull().alias("on_watchlist"))
+
+
+CHANGE_ORDER = ["changed_at", "by_scan", "number"]
+
+
+def upkeep_changes(watchlist: DataFrame, edits: DataFrame, trending: DataFrame, top_n: int = 5, min_mentions: int = 10) -> DataFrame:
+    """Changes that take effect when user edits and scan results meet the list in time order.
+
+    Both say where a ticker is to be afterwards: an edit on or off the list, a scan's leading ticker on it. So a
+    change takes effect if that differs from the ticker's last such target, or from its place on the list before. At equal
+    times edits come first, by edit_id, then additions by rank.
+    """
+    asked = edits.filter((F.col("list_name") == "watchlist") & (F.col("source") == "user") & F.col("action").isin("add", "remove"))
+    asked = asked.select(F.col("requested_at").alias("changed_at"), F.lit(0).alias("by_scan"), F.col("edit_id").alias("number"),
+                         clean_ticker(F.col("ticker")).alias("ticker"), (F.col("action") == "add").alias("target"),
+                         F.lit(None).cast("bigint").alias("mentions")).filter("ticker <> ''")
+    leading = trending.filter((F.col("rank") <= top_n) & (F.col("mentions") >= min_mentions)).select(
+        F.col("scan_timestamp").alias("changed_at"), F.lit(1).alias("by_scan"), F.col("rank").cast("bigint").alias("number"),
+        "ticker", F.lit(True).alias("target"), "mentions")
+    rows = over_rows(asked.unionByName(leading), "ticker", CHANGE_ORDER, lambda w: [F.lag("target", 1).over(w).alias("_before")], halo=1)
+    members = watchlist.select(F.col("symbol").alias("ticker"), F.lit(True).alias("_member")).distinct()
+    before = F.coalesce("_before", "_member", F.lit(False))
+    return rows.join(members, "ticker", "left").filter(F.col("target") != before).select(*CHANGE_ORDER, "ticker", "target", "mentions")
+
+
+def changed_list(watchlist: DataFrame, changes: DataFrame) -> DataFrame:
+    """The list after its changes: untouched entries in their order, then tickers added last, in the order of their additions."""
+    last = changes.groupBy("ticker").agg(F.max(F.struct(*CHANGE_ORDER, "target")).alias("c"))
+    kept = watchlist.join(last.select(F.col("ticker").alias("symbol")), "symbol", "left_anti").select(
+        "symbol", F.struct(F.lit(None).cast("timestamp").alias("changed_at"), F.lit(0).alias("by_scan"),
+                           F.col("position").cast("bigint").alias("number")).alias("o"))
+    added = last.filter("c.target").select(F.col("ticker").alias("symbol"), F.struct(*[f"c.{c}" for c in CHANGE_ORDER]).alias("o"))
+    return sequence_number(kept.unionByName(added), [F.col("o")], name="position", start=0).select(F.col("position").cast("int"), "symbol")
+
+
+def numbered_changes(changes: DataFrame) -> DataFrame:
+    """The list's history: seq, changed_at, ticker, action, source and mentions."""
+    out = sequence_number(changes, [F.col(c) for c in CHANGE_ORDER])
+    on, off = ACTIONS["watchlist"]
+    return out.select("seq", "changed_at", "ticker", F.when(F.col("target"), on).otherwise(off).alias("action"),
+                      F.when(F.col("by_scan") == 1, "reddit").otherwise("user").alias("source"), "mentions")

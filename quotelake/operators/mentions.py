@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.functions.payload import STRICT, is_one_value
 from quotelake.functions.text import clean_ticker
 from quotelake.functions.tickers import STOP_WORDS, mention_entries
 from quotelake.functions.timeparts import epoch_seconds_to_ts
@@ -25,7 +26,7 @@ TEXT_KEYS = ["community", "post_id", "position"]
 def listing_children(listings: DataFrame) -> DataFrame:
     """One row per child with an id of every parseable listing: community, post_id, created_at,
     title, selftext, and the fetch it came from. Bad documents give no rows."""
-    doc = F.from_json("listing", schemas.LISTING_JSON)
+    doc = F.when(is_one_value(F.col("listing")), F.from_json("listing", schemas.LISTING_JSON, STRICT))
     kids = listings.select("listing_id", "community", "fetched_at",
                            F.explode(doc["data"]["children"]).alias("c"))
     d = F.col("c.data")
@@ -51,7 +52,7 @@ def parse_posts(listings: DataFrame) -> DataFrame:
 
 def thread_children(threads: DataFrame, limit: int = 20) -> DataFrame:
     """The first ``limit`` children of the second listing of each thread document, with position."""
-    doc = F.from_json("thread", schemas.THREAD_JSON)
+    doc = F.when(is_one_value(F.col("thread")), F.from_json("thread", schemas.THREAD_JSON, STRICT))
     staged = threads.select("community", "post_id", "fetched_at", "thread_id", doc.alias("d"))
     staged = staged.filter(F.size("d") >= 2)
     kids = F.slice(F.get(F.col("d"), 1)["data"]["children"], 1, limit)
@@ -153,27 +154,88 @@ def snapshot_rows(trending: DataFrame, per_community: DataFrame, top_n: int = 20
     return total.unionByName(top).unionByName(comm)
 
 
-def snapshot_document(rows: DataFrame, as_of: datetime) -> DataFrame:
-    """The snapshot as one document row: scan_timestamp, total_unique_tickers and ordered maps."""
+def snapshot_documents(rows: DataFrame, by: str = "scan_timestamp") -> DataFrame:
+    """Snapshots in long form as one document for each ``by``: total_unique_tickers and maps ordered by rank."""
+
+    def ordered(entries: F.Column) -> F.Column:
+        return F.map_from_entries(F.transform(F.array_sort(entries), lambda x: F.struct(x["ticker"], x["mentions"])))
+
     def entries(scope: str) -> F.Column:
-        chosen = F.when(F.col("scope") == scope, F.struct("rank", "ticker", "mentions"))
-        return F.array_sort(F.collect_list(chosen))
-
-    per_comm = rows.filter(F.col("scope") == "community").groupBy("community").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "ticker", "mentions"))).alias("e"))
-    by_comm = per_comm.agg(F.map_from_entries(F.collect_list(F.struct(
-        "community", F.map_from_entries(F.transform("e", lambda x: F.struct(x["ticker"], x["mentions"]))))))
-        .alias("by_subreddit"))
-    main = rows.agg(entries("total").alias("t"), entries("top_20").alias("top"))
-    # Both sides are single-row aggregates.
-    doc = main.withColumn("_k", F.lit(1)).join(by_comm.withColumn("_k", F.lit(1)), "_k", "left")
-
-    def pairs(c: F.Column) -> F.Column:
-        return F.map_from_entries(F.transform(c, lambda x: F.struct(x["ticker"], x["mentions"])))
-
-    return doc.select(
-        F.lit(as_of).alias("scan_timestamp"), F.size("t").cast("bigint").alias("total_unique_tickers"),
-        pairs(F.col("t")).alias("tickers"), F.col("by_subreddit"), pairs(F.col("top")).alias("top_20"))
+        return F.collect_list(F.when(F.col("scope") == scope, F.struct("rank", "ticker", "mentions")))
+
+    communities = rows.filter(F.col("scope") == "community").groupBy(by, "community").agg(
+        ordered(F.collect_list(F.struct("rank", "ticker", "mentions"))).alias("e"))
+    communities = communities.groupBy(by).agg(F.map_from_entries(F.collect_list(F.struct("community", "e"))).alias("by_subreddit"))
+    main = rows.groupBy(by).agg(F.count_if(F.col("scope") == "total").alias("total_unique_tickers"),
+                                ordered(entries("total")).alias("tickers"), ordered(entries("top_20")).alias("top_20"))
+    return main.join(communities, by, "left").select(by, "total_unique_tickers", "tickers", "by_subreddit", "top_20")
+
+
+def snapshot_document(rows: DataFrame, as_of: datetime) -> DataFrame:
+    """One scan's snapshot as a document row; a scan without tickers gives empty maps."""
+    spark = rows.sparkSession
+    at = spark.range(1).select(F.lit(as_of).alias("scan_timestamp"))
+    return complete_documents(at, snapshot_documents(rows.withColumn("scan_timestamp", F.lit(as_of))))
+
+
+def complete_documents(scans: DataFrame, documents: DataFrame) -> DataFrame:
+    """A document for every scan, with empty maps where it found nothing."""
+    counts = F.create_map().cast("map<string,bigint>")
+    return scans.join(documents, "scan_timestamp", "left").select(
+        "scan_timestamp", F.coalesce("total_unique_tickers", F.lit(0)).cast("bigint").alias("total_unique_tickers"),
+        F.coalesce("tickers", counts).alias("tickers"),
+        F.coalesce("by_subreddit", F.create_map().cast("map<string,map<string,bigint>>")).alias("by_subreddit"),
+        F.coalesce("top_20", counts).alias("top_20"))
+
+
+def scheduled_scans(created: F.Column, settings: MentionSettings = MentionSettings()) -> F.Column:
+    """The scheduled scan times whose window holds a post created at ``created``."""
+    zone, day = settings.scan_zone, F.to_date(F.from_utc_timestamp(created, settings.scan_zone))
+    days = settings.lookback_hours // 24 + 2  # a day can have 23 hours
+    times = [F.to_utc_timestamp(F.date_add(day, d).cast("timestamp") + F.make_interval(hours=F.lit(h)), zone)
+             for d in range(days) for h in settings.scan_hours]
+    end = created + F.make_interval(hours=F.lit(settings.lookback_hours))
+    return F.filter(F.array(*times), lambda t: (t >= created) & (t <= end))
+
+
+def mentions_by_post(posts: DataFrame, comments: DataFrame, exclude: DataFrame) -> DataFrame:
+    """Mentions per (community, post_id, ticker) over a post's text and its comments."""
+    keys = ["community", "post_id"]
+    return text_mentions(all_texts(posts, comments).select(*keys, "text"), keys, exclude).groupBy(*keys, "ticker").agg(
+        F.sum("mentions").alias("mentions"))
+
+
+def scan_series(posts: DataFrame, found: DataFrame, settings: MentionSettings = MentionSettings(),
+                after: datetime | None = None, until: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """The scheduled scans with ``after`` < time <= ``until`` that have a post in their window, and the mentions
+    that each counts per (scan_timestamp, community, ticker).
+
+    Each post goes to the few scans whose window holds it, so all scans are counted in one plan.
+    ``found`` has each post's mentions.
+    """
+    rows = posts.select("community", "post_id", "created_at", F.explode(scheduled_scans(F.col("created_at"), settings)).alias("scan_timestamp"))
+    if after is not None:
+        rows = rows.filter(F.col("scan_timestamp") > F.lit(after))
+    if until is not None:
+        rows = rows.filter(F.col("scan_timestamp") <= F.lit(until))
+    newest = Window.partitionBy("scan_timestamp", "community").orderBy(F.col("created_at").desc(), F.col("post_id"))
+    kept = rows.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= settings.posts_per_community)
+    counts = kept.select("scan_timestamp", "community", "post_id").join(found, ["community", "post_id"]).groupBy(
+        "scan_timestamp", "community", "ticker").agg(F.sum("mentions").alias("mentions"))
+    return rows.select("scan_timestamp").distinct(), counts
+
+
+def series_snapshots(counts: DataFrame, settings: MentionSettings = MentionSettings()) -> DataFrame:
+    """Every scan's trending snapshot in long form, as ``snapshot_rows`` gives that of one."""
+    totals = counts.groupBy("scan_timestamp", "ticker").agg(F.sum("mentions").alias("mentions"))
+    order = [F.col("mentions").desc(), F.col("ticker")]
+    ranked = totals.filter(F.col("mentions") >= settings.min_mentions).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("scan_timestamp").orderBy(*order)))
+    each = counts.withColumn("rank", F.row_number().over(Window.partitionBy("scan_timestamp", "community").orderBy(*order)))
+    total = ranked.select("scan_timestamp", F.lit("total").alias("scope"), F.lit(None).cast("string").alias("community"),
+                          "ticker", "mentions", "rank")
+    return (total.unionByName(total.filter(F.col("rank") <= settings.overall_top).withColumn("scope", F.lit("top_20")))
+            .unionByName(each.filter(F.col("rank") <= settings.per_community_top).withColumn("scope", F.lit("community"))))
 
 
 def comment_texts_by_post(threads: DataFrame, limit: int = 20) -> DataFrame:

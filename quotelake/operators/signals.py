@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.numeric import fixed_text, nan_to_null
-from quotelake.operators.analytics import QUOTE_ORDER
+from quotelake.functions.numeric import fixed_text, nan_to_null, pct_change
 from quotelake.operators.windows import over_rows
 from quotelake.schemas import SIGNAL
 from quotelake.settings import SignalSettings
@@ -23,6 +22,8 @@ SIGNAL_COLUMNS = ["symbol", "signal", "description", "price", "timestamp", "stre
                   "ma_7d", "ma_30d", "momentum_7d", "volatility_7d"]
 _SNAPSHOT = ["price", "ma_7d", "ma_30d", "volatility_7d", "price_momentum_7d"]
 
+CHUNK_BITS = 20  # a symbol with very many rows is worked on in stretches of 2**20 places
+
 GOLDEN_CROSS = "Golden Cross"
 MOMENTUM_SURGE = "Momentum Surge"
 OVERSOLD_BOUNCE = "Oversold Bounce"
@@ -34,9 +35,9 @@ def _snapshot() -> Column:
 
 
 def last_two(features: DataFrame) -> DataFrame:
-    """(symbol, prev, curr) from each symbol's last two feature rows; symbols with one row drop out.
+    """(symbol, prev, curr) from each symbol's last two feature rows by place; symbols with one row drop out.
     The per-symbol top-2 is a window group limit, so it is cut before the shuffle."""
-    w = Window.partitionBy("symbol").orderBy(*[F.col(c).desc() for c in QUOTE_ORDER])
+    w = Window.partitionBy("symbol").orderBy(F.col("place").desc())
     top = features.select("symbol", _snapshot().alias("s"), F.row_number().over(w).alias("rn"))
     top = top.filter(F.col("rn") <= 2)
     pairs = top.groupBy("symbol").agg(
@@ -46,10 +47,10 @@ def last_two(features: DataFrame) -> DataFrame:
 
 def consecutive_pairs(features: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """(symbol, prev, curr) for every feature row that has a preceding row of its symbol."""
-    base = features.select("symbol", *QUOTE_ORDER, _snapshot().alias("curr"))
-    out = over_rows(base, "symbol", QUOTE_ORDER, lambda w: [F.lag("curr", 1).over(w).alias("prev")],
-                    halo=1, hot_rows=hot_rows)
-    return out.filter(F.col("prev").isNotNull()).select("symbol", "prev", "curr")
+    base = features.select("symbol", "place", _snapshot().alias("curr"))
+    out = over_rows(base, "symbol", ["place"], lambda w: [F.lag("curr", 1).over(w).alias("prev")],
+                    halo=1, hot_rows=hot_rows, chunk=F.shiftright("place", CHUNK_BITS))
+    return out.filter(F.col("prev").isNotNull()).select("symbol", "place", "prev", "curr")
 
 
 def _fired(cond: Column) -> Column:
@@ -139,6 +140,38 @@ def signal_history(features: DataFrame, settings: SignalSettings = SignalSetting
                       F.col("s.strength").alias("strength"), F.col("s.price").alias("price"))
 
 
+def signal_outcomes(features: DataFrame, settings: SignalSettings = SignalSettings(), horizons: tuple[int, ...] = (7, 30),
+                    hot_rows: int | None = None) -> DataFrame:
+    """How prices moved over the next feature rows of the symbol after each kind of signal, and after any row.
+
+    One row per signal, strength and horizon. A row's outcome is the price change in percent up to the row
+    ``horizon`` places later; it has none when fewer rows follow, its price is 0 or the result is NaN.
+    """
+    base = features.select("symbol", "place", "price").withColumn("_back", -F.col("place"))
+    later = over_rows(base, "symbol", ["_back"], lambda w: [F.lag("price", h).over(w).alias(f"_later{h}") for h in horizons],
+                      halo=max(horizons), hot_rows=hot_rows, chunk=F.shiftright("_back", CHUNK_BITS))
+    outcome = F.array(*[nan_to_null(pct_change(F.col(f"_later{h}"), F.col("price"))) for h in horizons])
+    later = later.select("symbol", "place", outcome.alias("outcomes"))
+    fired = F.filter(F.array(*rule_columns(settings)), lambda x: x.isNotNull())
+    found = consecutive_pairs(features, hot_rows).select("symbol", "place", F.transform(
+        fired, lambda s: F.struct(s["signal"].alias("signal"), s["strength"].alias("strength"))).alias("fired"))
+    # Each row counts once for the baseline, whose signal is null, and once for each signal that it fires.
+    none = F.array(F.struct(F.lit(None).cast("string").alias("signal"), F.lit(None).cast("string").alias("strength")))
+    rows = later.join(found.filter(F.size("fired") > 0), ["symbol", "place"], "left").select(
+        "outcomes", F.inline(F.concat(none, F.coalesce("fired", F.array().cast("array<struct<signal:string,strength:string>>")))))
+    sums = [F.count(F.lit(1)).alias("firings")]
+    for i, h in enumerate(horizons):
+        value = F.col("outcomes")[i]
+        sums.append(F.struct(F.lit(h).alias("horizon"), F.count(value).alias("measured"), F.avg(value).alias("mean_return_pct"),
+                             (F.avg((value > 0).cast("double")) * 100).alias("positive_pct")).alias(f"_h{h}"))
+    groups = rows.groupBy("signal", "strength").agg(*sums).select(
+        "signal", "strength", "firings", F.inline(F.array(*[f"_h{h}" for h in horizons])))
+    # A few rows only: one per kind of signal, strength and horizon.
+    baseline = F.max(F.when(F.col("signal").isNull(), F.col("mean_return_pct"))).over(Window.partitionBy("horizon"))
+    return groups.withColumn("baseline_return_pct", baseline).filter("signal is not null").select(
+        "signal", "strength", "horizon", "firings", "measured", "mean_return_pct", "positive_pct", "baseline_return_pct")
+
+
 def signal_summary(signals: DataFrame) -> DataFrame:
     """One row: signal count, distinct symbols, sorted symbols and sorted 'symbol|signal|strength'."""
     return signals.agg(

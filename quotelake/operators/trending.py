@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake import schemas
+from quotelake.functions.numeric import pct_change
+from quotelake.functions.payload import top_level
 from quotelake.operators.common import on_max, small_side
 
 
 def kept_snapshots(snapshots: DataFrame) -> DataFrame:
     """The latest valid scan of each scan_date (ties: larger scan_id) with its parsed document."""
-    valid = snapshots.filter(F.from_json("document", "map<string,string>").isNotNull())
+    valid = snapshots.filter(top_level(F.col("document")).isNotNull())
     kept = valid.groupBy("scan_date").agg(F.max_by(
         F.struct("scan_id", "scan_timestamp", "document"), F.struct("scan_timestamp", "scan_id")).alias("k"))
     kept = kept.select("scan_date", "k.scan_id", "k.scan_timestamp", "k.document")
@@ -95,3 +97,23 @@ def mentions_by_community(kept: DataFrame, watchlist: DataFrame, as_of: date, fa
     present = watchlist.select(F.col("symbol").alias("ticker"), F.lit(True).alias("_in")).distinct()
     j = cells.join(small_side(present), "ticker", "left")
     return j.select("ticker", "community", "total", F.col("_in").isNotNull().alias("on_watchlist"), "mentions")
+
+
+def price_moves(rows: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each trending ticker with its symbol's last daily price up to the snapshot's date and the first one after it.
+
+    Snapshots are set among the symbol's daily prices in order of date, and take the nearest on either side. A symbol
+    has one price a day at most, however many quotes it has.
+    """
+    asked = rows.filter(F.col("scope") == "tickers").select(
+        F.col("ticker").alias("symbol"), F.col("scan_date").alias("date"), F.lit(1).alias("_asks"), "mentions", F.lit(None).alias("_day"))
+    days = daily.select("symbol", "date", F.lit(0).alias("_asks"), F.lit(None).cast("bigint").alias("mentions"),
+                        F.struct("date", F.col("avg_price").alias("price")).alias("_day"))
+    order = Window.partitionBy("symbol").orderBy("date", "_asks")
+    both = days.unionByName(asked.withColumn("_day", F.col("_day").cast(days.schema["_day"].dataType)))
+    found = both.withColumn("_now", F.last("_day", True).over(order)).withColumn(
+        "_next", F.first("_day", True).over(order.rowsBetween(1, Window.unboundedFollowing))).filter("_asks = 1")
+    price, later = F.col("_now.price"), F.col("_next.price")
+    return found.select(F.col("date").alias("scan_date"), F.col("symbol").alias("ticker"), "mentions",
+                        F.col("_now.date").alias("price_date"), price.alias("price"), F.col("_next.date").alias("next_date"),
+                        later.alias("next_price"), pct_change(later, price).alias("change_pct"))

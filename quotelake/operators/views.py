@@ -59,7 +59,7 @@ def feature_history(features: DataFrame, symbol: str, limit: int = 100) -> DataF
 
 def symbol_chart(features: DataFrame, symbol: str) -> DataFrame:
     """One symbol's whole price and moving-average history, oldest first."""
-    return features.filter(F.col("symbol") == symbol).select("symbol", "timestamp", "price", "ma_7d", "ma_30d").orderBy("timestamp")
+    return features.filter(F.col("symbol") == symbol).orderBy("place").select("symbol", "timestamp", "price", "ma_7d", "ma_30d")
 
 
 def volume_leaders(daily: DataFrame) -> DataFrame:
@@ -98,8 +98,8 @@ def latest_daily(daily: DataFrame) -> DataFrame:
 
 
 def latest_features(features: DataFrame, columns: list[str]) -> DataFrame:
-    """Each symbol's last feature row in quote order."""
-    last = features.groupBy("symbol").agg(F.max_by(F.struct(*columns), F.struct(*QUOTE_ORDER)).alias("r"))
+    """Each symbol's last feature row by place."""
+    last = features.groupBy("symbol").agg(F.max_by(F.struct(*columns), "place").alias("r"))
     return last.select("symbol", *[F.col(f"r.{c}").alias(c) for c in columns])
 
 

@@ -26,15 +26,18 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int) -> list:
 
 def over_rows(df: DataFrame, key: str, order: Sequence[str],
               columns: Callable[[WindowSpec], list[Column]], halo: int,
-              hot_rows: int | None = None, chunk: Column | None = None) -> DataFrame:
+              hot_rows: int | None = None, chunk: Column | None = None, place: str | None = None) -> DataFrame:
     """Adds ``columns(w)`` computed over ``w = Window.partitionBy(key).orderBy(*order)``.
 
     ``columns`` may only look back (lags, frames ending at the current row) by at most ``halo``
-    rows. ``chunk`` must not decrease along ``order`` (default: the UTC date of the first order column).
+    rows. ``place`` names a column for each row's number in its key's order, from 1; of rows that tie
+    on the order it tells which the other columns took to come first. ``chunk`` must not decrease along ``order`` (default: the UTC date of the first order column).
     """
     hot = hot_keys(df, key, hot_rows) if hot_rows is not None else []
+    number = F.row_number()
     if not hot:
-        return df.select("*", *columns(Window.partitionBy(key).orderBy(*order)))
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.select("*", *columns(w), *([number.over(w).cast("bigint").alias(place)] if place else []))
 
     chunk = chunk if chunk is not None else F.to_date(F.col(order[0]))
     is_hot = F.col(key).isin(hot)
@@ -61,4 +64,11 @@ def over_rows(df: DataFrame, key: str, order: Sequence[str],
 
     rows = base.unionByName(halo_rows)
     w = Window.partitionBy(key, "_chunk").orderBy(*order)
-    return rows.select("*", *columns(w)).filter(~F.col("_halo")).drop("_chunk", "_halo")
+    if not place:
+        return rows.select("*", *columns(w)).filter(~F.col("_halo")).drop("_chunk", "_halo")
+    own = number.over(w) - F.count_if("_halo").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    out = rows.select("*", *columns(w), own.alias("_own")).filter(~F.col("_halo"))
+    before = counts.select(F.col(key).alias("_k"), F.col("_chunk").alias("_c"), (F.col("_cum") - F.col("count")).alias("_before"))
+    out = out.join(small_side(before), (F.col(key) == F.col("_k")) & F.col("_chunk").eqNullSafe(F.col("_c")), "left")
+    return out.withColumn(place, F.coalesce("_before", F.lit(0)) + F.col("_own")).drop(
+        "_chunk", "_halo", "_own", "_k", "_c", "_before")

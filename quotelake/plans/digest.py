@@ -18,7 +18,7 @@ AS_OF = date(2026, 3, 16)
 def digest_from_store(spark: SparkSession, results_root: str, snapshots: DataFrame, edits: DataFrame,
                       as_of: date = AS_OF) -> DataFrame:
     """Assembles the digest from stored result tables (a missing table counts as empty)."""
-    feats = read_result(spark, results_root, "ml_features")
+    feats = read_result(spark, results_root, "ml_features", more=True)
     daily = read_result(spark, results_root, "daily_stats")
     sig = signals.buy_signals(feats, DEFAULT.signals)
     movers = views.price_movers(daily, DEFAULT.digest_top_n, "range_pct")

@@ -197,11 +197,11 @@ def market_job(payloads: DataFrame, store: str, root: str, settings: Settings =
     run = ingest_payloads(payloads, f"{root}/ingest", settings, store=store)
     if run.anomalies is None:
         return buy_signals(run.accepted.limit(0).select(*analytics.QUOTE_COLUMNS).withColumns(
-            {c: F.lit(None).cast("double") for c in analytics.FEATURE_NAMES}), settings.signals)
+            {c: F.lit(None).cast("double") for c in [*analytics.FEATURE_NAMES, "place"]}), settings.signals)
     quotes = qstore.scan_quotes(spark, store).select(*analytics.QUOTE_COLUMNS)
     results = f"{root}/results"
     build_results(quotes, results, settings)
-    signals = buy_signals(read_result(spark, results, "ml_features"), settings.signals)
+    signals = buy_signals(read_result(spark, results, "ml_features", more=True), settings.signals)
     signals.write.mode("overwrite").parquet(f"{root}/signals")
     stored = spark.read.parquet(f"{root}/signals")
     signal_summary(stored).write.mode("overwrite").parquet(f"{root}/signal_summary")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import tables
 from quotelake.operators import trending as tr
+from quotelake.operators.analytics import daily_stats
 from quotelake.session import scratch_path
 from quotelake.sources.trending import read_trending as read_stored
 from quotelake.sources.trending import write_trending
@@ -55,3 +56,8 @@ def trending_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mentions_by_community(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.mentions_by_community(_kept(spark, tables_dir), tables.watchlist(spark, tables_dir), AS_OF, 1)
+
+
+def trending_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's trending tickers beside their prices then and on the next trading day."""
+    return tr.price_moves(_rows(spark, tables_dir), daily_stats(tables.quotes(spark, tables_dir)))

@@ -69,6 +69,9 @@ RESULT_TABLES: dict[str, tuple[StructType, str]] = {
     "volatility_metrics": (VOLATILITY_METRICS, "date"),
 }
 
+# Columns that a stored table also has, for jobs that ask for them.
+MORE_STORED: dict[str, StructType] = {"ml_features": _s(("place", L))}
+
 # JSON shapes of the forum payloads; only the fields the jobs use are declared.
 LISTING_JSON = StructType([
     StructField("data", StructType([

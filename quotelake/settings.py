@@ -45,6 +45,8 @@ class MentionSettings:
     overall_top: int = 20
     auto_add_top_n: int = 5
     auto_add_min_mentions: int = 10
+    scan_zone: str = "America/New_York"
+    scan_hours: tuple[int, ...] = (0, 6, 12, 18)   # local time of the scheduled scans
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_or_empty(spark: SparkSession, fmt: str, path: str, schema: StructType, **options) -> DataFrame:
+def read_or_empty(spark: SparkSession, fmt: str, path: str, schema: StructType | str, **options) -> DataFrame:
     """Reads ``path`` with ``schema``; a path that does not exist gives an empty frame of that schema.
     Any other read error is raised."""
     try:

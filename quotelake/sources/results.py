@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake import schemas
 from quotelake.session import sql_conf
@@ -20,15 +21,18 @@ def write_result(df: DataFrame, root: str, table: str, partition_by: str | None
     schema, part = schemas.RESULT_TABLES[table]
     part = partition_by or part
     # Rebalance: few files per partition value; adaptive execution splits a hot one.
-    ordered = df.select(*[f.name for f in schema.fields]).hint("rebalance", part)
+    more = [f.name for f in schemas.MORE_STORED.get(table, ()) if f.name in df.columns]
+    ordered = df.select(*[f.name for f in schema.fields], *more).hint("rebalance", part)
     with sql_conf(df.sparkSession, MICROS):
         ordered.write.mode("overwrite").partitionBy(part).parquet(table_path(root, table))
 
 
-def read_result(spark: SparkSession, root: str, table: str) -> DataFrame:
+def read_result(spark: SparkSession, root: str, table: str, more: bool = False) -> DataFrame:
     """A result table with its partition column recovered from folder names and typed by the
-    table's schema; empty when the table was never written."""
+    table's schema; empty when the table was never written. ``more`` adds the columns of ``MORE_STORED``."""
     schema, _ = schemas.RESULT_TABLES[table]
+    if more:
+        schema = StructType(schema.fields + schemas.MORE_STORED[table].fields)
     df = read_or_empty(spark, "parquet", table_path(root, table), schema)
     return df.select(*[f.name for f in schema.fields])
 

@@ -1,6 +1,10 @@
 """The buy-signal rules on the two-row feature fixtures."""
 
 import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import functions as F
 
 from quotelake.operators import signals
 from quotelake.settings import SignalSettings
@@ -41,7 +45,7 @@ def features(spark, extra=()):
     rows += list(extra)
     return spark.createDataFrame(rows, "symbol string, timestamp timestamp, processed_at timestamp, price double, "
                                        "volume long, ma_7d double, ma_30d double, volatility_7d double, "
-                                       "price_momentum_7d double")
+                                       "price_momentum_7d double").withColumn("place", F.unix_seconds("timestamp"))
 
 
 def test_rules(spark):
@@ -62,6 +66,50 @@ def test_switches(spark):
     assert signals.buy_signals(empty).count() == 0
 
 
+def outcomes_by_hand(rows, horizons):
+    """rows: symbol, place, price, ma_7d, ma_30d, volatility and momentum in order of place."""
+    firings, everything = {}, {h: [] for h in horizons}
+    for i, (symbol, _, price, ma7, ma30, vol, momentum) in enumerate(rows):
+        own = [r for r in rows[i:] if r[0] == symbol]
+        moves = {h: (own[h][2] - price) / price * 100 if h < len(own) and price else None for h in horizons}
+        for h in horizons:
+            everything[h] += [moves[h]] * (moves[h] is not None)
+        before = [r for r in rows[:i] if r[0] == symbol][-1:]
+        fired = []
+        if before:
+            (_, _, p_price, p_ma7, p_ma30, _, _), = before
+            fired += [("Golden Cross", "strong")] * (p_ma7 <= p_ma30 and ma7 > ma30)
+            fired += [("Momentum Surge", "strong" if momentum >= 6 else "moderate")] * (momentum >= 3)
+            fired += [("Oversold Bounce", "moderate")] * (p_price < p_ma30 and price > ma30)
+            fired += [("Low Vol Uptrend", "moderate")] * (vol < 2 and momentum >= 1)
+        for kind in fired:
+            for h in horizons:
+                firings.setdefault((*kind, h), []).append(moves[h])
+    mean = lambda xs: sum(xs) / len(xs) if xs else None
+    out = {}
+    for (signal, strength, h), moves in firings.items():
+        known = [m for m in moves if m is not None]
+        out[signal, strength, h] = (len(moves), len(known), mean(known), mean([100.0 * (m > 0) for m in known]), mean(everything[h]))
+    return out
+
+
+@pytest.mark.parametrize("hot_rows", [None, 20])
+def test_outcomes_equal_plain_python(spark, monkeypatch, hot_rows):
+    """Made-up features; also with a symbol split into stretches of 16 rows."""
+    monkeypatch.setattr(signals, "CHUNK_BITS", 4)
+    pick, rows = random.Random(3), []
+    for symbol, n in (("A", 70), ("B", 9), ("C", 1)):
+        rows += [(symbol, i + 8, float(pick.choice([0, 98, 99, 101, 102])), pick.uniform(99, 101), 100.0, pick.uniform(1, 3), pick.uniform(-4, 8))
+                 for i in range(n)]
+    table = spark.createDataFrame(rows, "symbol string, place bigint, price double, ma_7d double, ma_30d double, volatility_7d double, "
+                                        "price_momentum_7d double").withColumns({c: F.lit(CURR) for c in ("timestamp", "processed_at")})
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in signals.signal_outcomes(table, horizons=(3, 30), hot_rows=hot_rows).collect()}
+    want = outcomes_by_hand(rows, (3, 30))
+    assert got.keys() == want.keys()
+    for kind, values in want.items():
+        assert got[kind] == pytest.approx(values), kind
+
+
 def test_nan_is_not_a_signal(spark):
     nan = [("NAN", PREV, PREV, 1.0, 1, 1.0, 1.0, 1.0, 1.0), ("NAN", CURR, CURR, 1.0, 1, 1.0, 1.0, float("nan"), float("nan"))]
     got = signals.buy_signals(features(spark, nan)).filter("symbol = 'NAN'").count()

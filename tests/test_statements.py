@@ -37,15 +37,9 @@ QUERIES = {
 }
 
 
-# Queries whose answer depends on which of two identical trailing rows counts as the last one.
-ORDER_OPEN_ON_COPIES = {"buy_signal_alerts_job", "signal_summary", "trend_and_risk_labels"}
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_statement(spark, data_root, folder, name):
-    if folder == "odd" and name in ORDER_OPEN_ON_COPIES:
-        pytest.skip("a symbol's last two rows are exact copies there; their order is left open")
     tables_dir = os.path.join(data_root, folder)
     if not os.path.isdir(tables_dir):
         pytest.skip(f"no {folder} tables")
