@@ -31,7 +31,7 @@ def parse_quote_payloads(payloads: DataFrame) -> DataFrame:
 
     The parse is staged in separate projections so that each JSON decode and each field conversion
     is evaluated once per row."""
-    keep = [c for c in ("fetch_id", "symbol", "fetched_at", "arrived_at") if c in payloads.columns]
+    keep = [c for c in ("fetch_id", "symbol", "fetched_at", "arrived_at", "run_date") if c in payloads.columns]
     staged = payloads.select(*keep, pl.top_level(F.col("payload")).alias("_top"),
                              pl.quote_object(F.col("payload")).alias("_q"))
     staged = staged.select(*keep, "_top", "_q", *[c.alias(n) for n, c in pl.field_texts(F.col("_q")).items()])

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake import tables
@@ -14,7 +15,7 @@ from quotelake.operators.signals import buy_signals, signal_summary
 from quotelake.session import prepare, scratch_path
 from quotelake.settings import DEFAULT, Settings
 from quotelake.sources import quotes as qstore
-from quotelake.sources.files import with_file_metadata
+from quotelake.sources.files import read_or_empty, with_file_metadata
 from quotelake.sources.results import read_result, register_tables, write_result
 
 INGEST_COLUMNS = ingest.PROCESSED_COLUMNS
@@ -136,6 +137,60 @@ def write_processed_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qstore.scan_quotes(spark, path)
 
 
+# ---------------------------------------------------------------------------------------------
+# Runs over deliveries that overlap, into one lasting store
+
+DECIDED = "fetch_id bigint, run_date date, stored boolean, fetch_date date"
+
+
+def ingest_runs(deliveries: DataFrame, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Ingests payload rows, each with the ``run_date`` of the run it is handed to, into the store under ``root``.
+
+    A fetch is decided by the first run that gets it: stored under processed/, or put under rejects/ with its
+    reason. A lasting record of the fetches decided lies under decided/, by date of fetch, so a run reads the dates
+    it is handed and not the store. One call may hold one run or many; returns one row per run of the call:
+    received, seen_before, stored, rejected and store_rows.
+    """
+    spark, record = prepare(deliveries.sparkSession), f"{root}/decided"
+    dated = deliveries.withColumn("fetch_date", F.to_date("fetched_at"))
+
+    def decided() -> DataFrame:
+        return read_or_empty(spark, "parquet", record, DECIDED)
+
+    first, last = dated.agg(F.min("fetch_date"), F.max("fetch_date")).first()
+    known = decided().filter(F.col("fetch_date").between(F.lit(first), F.lit(last)))
+    payload = F.struct("symbol", "fetched_at", "arrived_at", "payload")
+    fetches = dated.groupBy("fetch_date", "fetch_id").agg(F.min("run_date").alias("run_date"), F.max(payload).alias("p"))
+    new = fetches.join(known.select("fetch_date", "fetch_id"), ["fetch_date", "fetch_id"], "left_anti").select("fetch_id", "run_date", "p.*")
+    batch = f"{root}/checked/{uuid.uuid4().hex}"
+    ingest.classify(ingest.parse_quote_payloads(new)).write.parquet(batch)
+    checked = spark.read.parquet(batch)
+    qstore.write_quotes(ingest.enrich(ingest.accepted(checked), settings.pipeline_version), f"{root}/processed")
+    ingest.rejects(checked).write.mode("append").parquet(f"{root}/rejects")
+    now = checked.select("fetch_id", "run_date", F.col("reason").isNull().alias("stored"), F.to_date("fetched_at").alias("fetch_date"))
+    now.hint("rebalance", "fetch_date").write.mode("append").partitionBy("fetch_date").parquet(record)
+
+    handed = dated.select("run_date", "fetch_date", "fetch_id").distinct()
+    fate = decided().select("fetch_date", "fetch_id", F.col("run_date").alias("decided_on"), "stored")
+    here = F.col("decided_on") == F.col("run_date")
+    runs = handed.join(fate, ["fetch_date", "fetch_id"]).groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("received"), F.count_if(F.col("decided_on") < F.col("run_date")).alias("seen_before"),
+        F.count_if(here & F.col("stored")).alias("stored"), F.count_if(here & ~F.col("stored")).alias("rejected"))
+    # One row per date on which any run stored quotes.
+    held = decided().filter("stored").groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).join(runs.select("run_date"), "run_date", "full")
+    so_far = held.select("run_date", F.coalesce(F.sum("n").over(Window.orderBy("run_date")), F.lit(0)).alias("store_rows"))
+    return runs.join(so_far, "run_date")
+
+
+def quote_ingest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run for each date on which payloads arrived, handed the rows of that date and of the date before."""
+    payloads = tables.payloads(spark, tables_dir)
+    arrived = F.to_date("arrived_at")
+    dates = payloads.select(arrived.alias("run_date")).distinct()
+    handed = payloads.withColumn("run_date", F.explode(F.array(arrived, F.date_add(arrived, 1))))
+    return ingest_runs(handed.join(F.broadcast(dates), "run_date", "left_semi"), scratch_path(spark, "ingest_runs"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Analytic tables
 

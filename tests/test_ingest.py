@@ -3,7 +3,11 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
+from quotelake import tables
 from quotelake.operators import ingest
+from quotelake.plans import market
 
 T = dt.datetime(2025, 1, 15, 10, 30, tzinfo=dt.timezone.utc)
 
@@ -85,3 +89,34 @@ def test_summary_of_empty_input(spark):
     df = spark.createDataFrame([], "fetch_id long, symbol string, fetched_at timestamp, reason string")
     r = ingest.ingest_summary(df).collect()[0]
     assert (r.total, r.successful, r.failed, r.success_rate, r.failed_symbols) == (0, 0, 0, None, [])
+
+
+def test_runs_store_each_fetch_once(spark, sf0001, tmp_path):
+    """One call for all runs, one for each half and the last run again leave the same store, rejects and figures."""
+    payloads = tables.payloads(spark, sf0001)
+    arrived = F.to_date("arrived_at")
+    dates = sorted(r[0] for r in payloads.select(arrived).distinct().collect())
+    handed = payloads.withColumn("run_date", F.explode(F.array(arrived, F.date_add(arrived, 1)))).filter(F.col("run_date").isin(dates))
+    middle = F.lit(dates[len(dates) // 2])
+    parts = {"one": [handed], "two": [handed.filter(F.col("run_date") < middle), handed.filter(F.col("run_date") >= middle),
+                                      handed.filter(F.col("run_date") == F.lit(dates[-1]))]}
+    figures, stores = {}, {}
+    for name, calls in parts.items():
+        figures[name] = {r.run_date: tuple(r) for call in calls for r in market.ingest_runs(call, f"{tmp_path}/{name}").collect()}
+        stores[name] = [sorted(r.fetch_id for r in spark.read.parquet(f"{tmp_path}/{name}/{part}").select("fetch_id").collect())
+                        for part in ("processed", "rejects")]
+    assert figures["one"] == figures["two"] and stores["one"] == stores["two"]
+
+    decided, want, good, by_day = set(), {}, 0, {}
+    for r in handed.select("run_date", "fetch_id").collect():
+        by_day.setdefault(r.run_date, set()).add(r.fetch_id)
+    reasons = {r.fetch_id: r.reason for r in market.checked_payloads(payloads).collect()}
+    for day in dates:
+        got = by_day[day]
+        new = got - decided
+        stored = sum(reasons[i] is None for i in new)
+        good += stored
+        want[day] = (day, len(got), len(got) - len(new), stored, len(new) - stored, good)
+        decided |= got
+    assert figures["one"] == want
+    assert stores["one"][0] == sorted(i for i, reason in reasons.items() if reason is None)
