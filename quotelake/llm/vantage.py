@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 1 << 14
 QUERY_ROWS = 1 << 13
 LEAF_ROWS = 256
-RANK_DIGITS = 12  # cosines that agree so far are ties; sums of doubles differ beyond
+MARGIN = 1e-12    # far more than what products of whole blocks differ by from the sums that scores are
+
+
+def cosines_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Cosine of each pair of rows, summed in the same order wherever the pair is met."""
+    products = np.einsum("ij,ij->i", left, right)
+    return products / np.sqrt(np.einsum("ij,ij->i", left, left) * np.einsum("ij,ij->i", right, right))
 
 
 @dataclass
@@ -28,7 +34,7 @@ class VantageTree:
     """Vectors on the unit sphere, split at each node by their distance from one of them."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.units = ids, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        self.ids, self.vectors, self.units = ids, vectors, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         self.root = self._build(np.arange(len(ids)))
 
     def _build(self, rows: np.ndarray) -> Node:
@@ -57,8 +63,13 @@ class VantageTree:
             if not len(some):
                 return
             if node.vantage is None:
-                found = np.round(units[some] @ self.units[node.rows].T, RANK_DIGITS)
+                found = units[some] @ self.units[node.rows].T
                 found[query_ids[some, None] == self.ids[node.rows]] = -np.inf
+                # Only what can be among the k nearest gets its exact score.
+                least = np.partition(found, -k, axis=1)[:, -k] if len(node.rows) > k else np.full(len(some), -np.inf)
+                query, row = np.nonzero((found >= np.maximum(least, cosines[some, -1])[:, None] - MARGIN) & np.isfinite(found))
+                found = np.full(found.shape, -np.inf)
+                found[query, row] = cosines_of(queries[some[query]], self.vectors[node.rows[row]])
                 rows = np.concatenate([best[some], np.broadcast_to(node.rows, found.shape)], axis=1)
                 found = np.concatenate([cosines[some], found], axis=1)
                 order = np.lexsort((np.where(rows < 0, np.iinfo(np.int64).max, self.ids[rows]), -found), axis=1)[:, :k]
@@ -88,7 +99,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, relax
     to the smaller vec_id; fewer if there are fewer. Both tables hold vec_id and embedding.
 
     A query's own vec_id is no candidate. Rows with a null vec_id, and vectors that are null, zero or
-    not finite throughout, take no part; vectors are compared with those of their own length only.
+    not finite throughout, take no part; a repeated row counts once, two vectors under one id count each, and an empty
+    table gives no rows; vectors are compared with those of their own length only.
     Of equal vectors only the k + 1 with the smallest ids can be among the nearest, so the others are
     left out before indexing, however many there are. Other columns are not read.
 
@@ -114,14 +126,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, relax
         if not len(index) or not len(ask):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         data, wanted = np.stack(index.embedding), np.stack(ask.embedding)
-        rows, _ = VantageTree(index.vec_id.to_numpy(), data).search(ask.vec_id.to_numpy(), wanted, k, relax)
+        rows, cosines = VantageTree(index.vec_id.to_numpy(), data).search(ask.vec_id.to_numpy(), wanted, k, relax)
         at, which = np.nonzero(rows >= 0)
-        left, right = wanted[at], data[rows[at, which]]
-        score = np.einsum("ij,ij->i", left, right) / np.sqrt(np.einsum("ij,ij->i", left, left) * np.einsum("ij,ij->i", right, right))
-        return pd.DataFrame({"query_id": ask.vec_id.to_numpy()[at], "vec_id": index.vec_id.to_numpy()[rows[at, which]], "score": score})
+        return pd.DataFrame({"query_id": ask.vec_id.to_numpy()[at], "vec_id": index.vec_id.to_numpy()[rows[at, which]],
+                             "score": cosines[at, which]})
 
     keys = ["length", "shard", "block"]
     found = indexed.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id bigint, vec_id bigint, score double")
-    order = Window.partitionBy("query_id").orderBy(F.round("score", RANK_DIGITS).desc(), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -6,8 +6,7 @@ SCHEMA = "vec_id bigint, embedding array<float>, score double"
 
 
 def by_hand(ids, vectors, query, k):
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    cosines = np.round(units @ units[query], 12)
+    cosines = vantage.cosines_of(vectors, np.broadcast_to(vectors[query], vectors.shape))
     cosines[ids == ids[query]] = -np.inf
     return ids[np.lexsort((ids, -cosines))[:k]].tolist()
 
@@ -36,3 +35,13 @@ def test_neighbours_of_odd_vectors(spark):
     assert got == {3: [1, 2, 4, 5, 6], 30: [1, 2, 3, 4, 5]}
     assert {r.score for r in found if r.query_id == 3} == {1.0}
     assert vantage.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_nearly_equal_cosines_keep_their_order(spark, monkeypatch):
+    """Vectors at tiny angles from the query, the nearest with the largest id; also over many shards and blocks."""
+    rows = [(0, [1.0, 0.0])] + [(i, [1.0, (6 - i) * 1e-7]) for i in range(1, 6)] + [(i, [0.0, 1.0 + i]) for i in range(6, 60)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    for size in (1 << 14, 8):
+        monkeypatch.setattr(vantage, "SHARD_ROWS", size)
+        found = vantage.nearest_neighbours(vectors, vectors.filter("vec_id = 0"), k=5).orderBy("rank").collect()
+        assert [r.vec_id for r in found] == [5, 4, 3, 2, 1]
