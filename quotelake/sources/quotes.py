@@ -7,11 +7,17 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from quotelake import schemas
@@ -75,6 +81,62 @@ def scan_quotes(spark: SparkSession, path: str, with_fetch_id: bool = False, **o
     return read_or_empty(spark, "parquet", path, schema, **options)
 
 
+def normalized_file(content: bytes, schema: pa.Schema) -> pa.Table:
+    """The rows of one Parquet file in the given schema. Timestamps stored as nanoseconds are floored to microseconds,
+    toward earlier time also before 1970; a missing column is null."""
+    stored = pq.ParquetFile(io.BytesIO(content), coerce_int96_timestamp_unit="us").read()
+    columns = []
+    for field in schema:
+        if field.name not in stored.column_names:
+            columns.append(pa.nulls(stored.num_rows, field.type))
+            continue
+        column = stored.column(field.name)
+        if pa.types.is_timestamp(column.type) and column.type.unit == "ns":
+            nanos = column.cast(pa.int64())
+            below = pc.if_else(pc.less(nanos, 0), 999, 0)  # division cuts toward zero
+            column = pc.divide(pc.subtract(nanos, below), 1000).cast(pa.timestamp("us", tz=column.type.tz))
+        columns.append(column.cast(field.type))
+    return pa.table(columns, schema=schema)
+
+
+def clean_store(spark: SparkSession, src: str, dst: str) -> DataFrame:
+    """Rewrites a quote store of many small files, some of them old, into a new one: microsecond timestamps, one
+    schema, each distinct row once and few files a day. The old store stays as it is.
+
+    Tasks read the files: a file's footer says which timestamps it holds, and a file that can't be
+    read doesn't stop the rest. Returns the report, one row per file: path, rows, converted (it held nanoseconds) and
+    error. Running it on its own result changes nothing.
+    """
+    names = [f.name for f in schemas.PROCESSED_QUOTE.fields]
+    target = to_arrow_schema(schemas.PROCESSED_QUOTE)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                error, converted = None, False
+                try:
+                    data = content.as_py()
+                    types = pq.read_schema(io.BytesIO(data)).types
+                    converted = any(pa.types.is_timestamp(t) and t.unit == "ns" for t in types)
+                    rows = normalized_file(data, target)
+                except (pa.ArrowException, OSError) as exc:
+                    rows, error = target.empty_table(), str(exc)[:500]
+                report = pa.table({"path": [path], "rows": pa.array([rows.num_rows], pa.int64()), "converted": [converted],
+                                   "error": pa.array([error], pa.string())})
+                nothing = lambda table, n: [pa.nulls(n, f.type) for f in table.schema]
+                for columns in ([*report.columns, *nothing(rows, 1)], [*nothing(report, rows.num_rows), *rows.columns]):
+                    yield from pa.table(columns, names=[*report.column_names, *names]).combine_chunks().to_batches()
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(src)
+    staged = f"{dst.rstrip('/')}-read"
+    quotes = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.PROCESSED_QUOTE.fields)
+    (files.select("path", "content").mapInArrow(read, f"path string, rows bigint, converted boolean, error string, {quotes}")
+     .write.mode("errorifexists").parquet(staged))
+    found = spark.read.parquet(staged)
+    write_quotes(found.filter("path is null").select(*names).distinct(), dst)
+    return found.filter("path is not null").select("path", "rows", "converted", "error")
+
+
 def normalize_timestamps(spark: SparkSession, src: str, dst: str,
                          schema: StructType = schemas.PROCESSED_QUOTE) -> DataFrame:
     """Rewrites Parquet whose timestamp columns are stored as nanoseconds into microsecond
