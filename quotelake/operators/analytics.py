@@ -67,17 +67,16 @@ def ml_features(quotes: DataFrame, settings: FeatureSettings = FeatureSettings()
         ]
 
     base = quotes.select(*QUOTE_COLUMNS)
-    out = over_rows(base, "symbol", QUOTE_ORDER, columns, halo=max(l - 1, k, 1), hot_rows=settings.hot_rows,
-                    place="place")
+    out = over_rows(base, "symbol", QUOTE_ORDER, columns, halo=max(l - 1, k, 1), place="place")
     out = out.withColumn("price_momentum_7d", pct_change(F.col("price"), F.col("price_lag_7")))
     out = out.withColumn("price_change", F.col("price") - F.col("price_lag_1"))
     return out.select(*QUOTE_COLUMNS, *FEATURE_NAMES, "place").dropna(subset=["price", "volume", *FEATURE_NAMES])
 
 
-def _with_previous_price(quotes: DataFrame, keep: list[str], hot_rows: int | None) -> DataFrame:
+def _with_previous_price(quotes: DataFrame, keep: list[str]) -> DataFrame:
     base = quotes.select(*dict.fromkeys(["symbol", *QUOTE_ORDER, *keep]))
     return over_rows(base, "symbol", QUOTE_ORDER,
-                     lambda w: [F.lag("price", 1).over(w).alias("_prev_price")], halo=1, hot_rows=hot_rows)
+                     lambda w: [F.lag("price", 1).over(w).alias("_prev_price")], halo=1)
 
 
 def _log_return() -> F.Column:
@@ -85,17 +84,17 @@ def _log_return() -> F.Column:
     return F.when(ratio > 0, F.ln(ratio))
 
 
-def log_returns(quotes: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+def log_returns(quotes: DataFrame) -> DataFrame:
     """Every quote with ln(price / previous quote's price); NULL on a symbol's first quote and
     when either price is NULL or NaN or the ratio is not positive."""
-    df = _with_previous_price(quotes, [], settings.hot_rows)
+    df = _with_previous_price(quotes, [])
     return df.select("symbol", "timestamp", "processed_at", "price", _log_return().alias("log_return"))
 
 
 def volatility_metrics(quotes: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Per (symbol, UTC date): stddev of log returns and its annualised form, intraday range,
     approximate true range, volume stddev, large-move count; ranked within each date."""
-    df = _with_previous_price(quotes, ["high", "low", "previous_close", "price_change_pct"], settings.hot_rows)
+    df = _with_previous_price(quotes, ["high", "low", "previous_close", "price_change_pct"])
     df = df.withColumn("log_return", _log_return())
     high, low, pc = F.col("high"), F.col("low"), F.col("previous_close")
     true_range = F.greatest(high - low, F.abs(high - pc), F.abs(low - pc))

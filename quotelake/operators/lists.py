@@ -35,7 +35,7 @@ def stored_lists(watchlist: DataFrame | None, ignore: DataFrame | None) -> DataF
     return out
 
 
-def effective_edits(lists: DataFrame, edits: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def effective_edits(lists: DataFrame, edits: DataFrame) -> DataFrame:
     """Every edit with a non-empty cleaned ticker, marked ``effective`` when it changed its list."""
     e = edits.select("edit_id", "list_name", clean_ticker(F.col("ticker")).alias("ticker"), "action",
                      "requested_at", "source")
@@ -44,8 +44,7 @@ def effective_edits(lists: DataFrame, edits: DataFrame, hot_rows: int | None = N
     members = lists.select("list_name", F.col("symbol").alias("ticker"), F.lit(True).alias("member")).distinct()
     e = e.join(members, ["list_name", "ticker"], "left")
     e = e.withColumn("_key", F.concat_ws("\u0000", "list_name", "ticker"))
-    e = over_rows(e, "_key", EDIT_ORDER, lambda w: [F.lag("target", 1).over(w).alias("_prev")], halo=1,
-                  hot_rows=hot_rows, chunk=F.to_date("requested_at"))
+    e = over_rows(e, "_key", EDIT_ORDER, lambda w: [F.lag("target", 1).over(w).alias("_prev")], halo=1)
     before = F.coalesce(F.col("_prev"), F.coalesce(F.col("member"), F.lit(False)))
     return e.withColumn("effective", F.col("target") != before).drop("_prev", "_key", "member")
 

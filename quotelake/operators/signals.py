@@ -22,7 +22,7 @@ SIGNAL_COLUMNS = ["symbol", "signal", "description", "price", "timestamp", "stre
                   "ma_7d", "ma_30d", "momentum_7d", "volatility_7d"]
 _SNAPSHOT = ["price", "ma_7d", "ma_30d", "volatility_7d", "price_momentum_7d"]
 
-CHUNK_BITS = 20  # a symbol with very many rows is worked on in stretches of 2**20 places
+CHUNK_BITS = 10  # a long history may be cut at every 2**10 places
 
 GOLDEN_CROSS = "Golden Cross"
 MOMENTUM_SURGE = "Momentum Surge"
@@ -45,11 +45,11 @@ def last_two(features: DataFrame) -> DataFrame:
     return pairs.filter(F.col("n") == 2).drop("n")
 
 
-def consecutive_pairs(features: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def consecutive_pairs(features: DataFrame) -> DataFrame:
     """(symbol, prev, curr) for every feature row that has a preceding row of its symbol."""
     base = features.select("symbol", "place", _snapshot().alias("curr"))
     out = over_rows(base, "symbol", ["place"], lambda w: [F.lag("curr", 1).over(w).alias("prev")],
-                    halo=1, hot_rows=hot_rows, chunk=F.shiftright("place", CHUNK_BITS))
+                    halo=1, chunk=F.shiftright("place", CHUNK_BITS))
     return out.filter(F.col("prev").isNotNull()).select("symbol", "place", "prev", "curr")
 
 
@@ -128,10 +128,9 @@ def only(rule: str, settings: SignalSettings = SignalSettings()) -> SignalSettin
                    low_vol_uptrend=rule == LOW_VOL_UPTREND)
 
 
-def signal_history(features: DataFrame, settings: SignalSettings = SignalSettings(),
-                   hot_rows: int | None = None) -> DataFrame:
+def signal_history(features: DataFrame, settings: SignalSettings = SignalSettings()) -> DataFrame:
     """Rule firings at every point of each symbol's feature history."""
-    pairs = consecutive_pairs(features, hot_rows)
+    pairs = consecutive_pairs(features)
     rules = rule_columns(settings)
     fired = F.filter(F.array(*rules), lambda x: x.isNotNull())
     out = pairs.select("curr", F.explode(fired).alias("s"))
@@ -140,8 +139,7 @@ def signal_history(features: DataFrame, settings: SignalSettings = SignalSetting
                       F.col("s.strength").alias("strength"), F.col("s.price").alias("price"))
 
 
-def signal_outcomes(features: DataFrame, settings: SignalSettings = SignalSettings(), horizons: tuple[int, ...] = (7, 30),
-                    hot_rows: int | None = None) -> DataFrame:
+def signal_outcomes(features: DataFrame, settings: SignalSettings = SignalSettings(), horizons: tuple[int, ...] = (7, 30)) -> DataFrame:
     """How prices moved over the next feature rows of the symbol after each kind of signal, and after any row.
 
     One row per signal, strength and horizon. A row's outcome is the price change in percent up to the row
@@ -149,11 +147,11 @@ def signal_outcomes(features: DataFrame, settings: SignalSettings = SignalSettin
     """
     base = features.select("symbol", "place", "price").withColumn("_back", -F.col("place"))
     later = over_rows(base, "symbol", ["_back"], lambda w: [F.lag("price", h).over(w).alias(f"_later{h}") for h in horizons],
-                      halo=max(horizons), hot_rows=hot_rows, chunk=F.shiftright("_back", CHUNK_BITS))
+                      halo=max(horizons), chunk=F.shiftright("_back", CHUNK_BITS))
     outcome = F.array(*[nan_to_null(pct_change(F.col(f"_later{h}"), F.col("price"))) for h in horizons])
     later = later.select("symbol", "place", outcome.alias("outcomes"))
     fired = F.filter(F.array(*rule_columns(settings)), lambda x: x.isNotNull())
-    found = consecutive_pairs(features, hot_rows).select("symbol", "place", F.transform(
+    found = consecutive_pairs(features).select("symbol", "place", F.transform(
         fired, lambda s: F.struct(s["signal"].alias("signal"), s["strength"].alias("strength"))).alias("fired"))
     # Each row counts once for the baseline, whose signal is null, and once for each signal that it fires.
     none = F.array(F.struct(F.lit(None).cast("string").alias("signal"), F.lit(None).cast("string").alias("strength")))

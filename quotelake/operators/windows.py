@@ -1,11 +1,9 @@
-"""Row-frame windows over a key's ordered history that survive a hot key.
+"""Row-frame windows over a key's ordered history, however much of the table one key holds.
 
-A plain ``Window.partitionBy(key)`` sorts each key's whole history in one task. When one symbol holds
-a large share of all rows, that task dominates the stage. Keys above ``hot_rows`` rows are therefore
-cut into chunks (by default one per UTC day). Each chunk also receives a halo: the ``halo`` rows that
-precede it in the key's order, taken from the tails of earlier chunks. Frames and lags that look back
-at most ``halo`` rows then give exactly the values of the unsplit window, and halo rows are dropped
-afterwards. Cold keys keep one partition each, so the common case is a single exchange.
+A plain ``Window.partitionBy(key)`` sorts a key's whole history in one task, so a symbol with a third of all rows
+holds up the stage. Here every history is cut into blocks of about one shuffle partition's share of the table. A block
+also reads the rows just before it that its lags and frames look back to; they are dropped afterwards. Small keys
+make one block, and cut or not, the rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -15,60 +13,54 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelake.operators.common import small_side
+LOWEST, HIGHEST = -(1 << 62), 1 << 62   # outside all chunk numbers
+MIN_BLOCK = 8                           # a block holds at least this many times the rows that it looks back to
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int) -> list:
-    """Keys holding more than ``hot_rows`` rows. There are at most rows / hot_rows of them."""
-    rows = df.groupBy(key).count().filter(F.col("count") > hot_rows).select(key).collect()
-    return [r[0] for r in rows]
+def hours(column: str) -> Column:
+    """The number of the UTC hour that holds a timestamp."""
+    return F.floor(F.unix_micros(column) / F.lit(3_600_000_000))
 
 
-def over_rows(df: DataFrame, key: str, order: Sequence[str],
-              columns: Callable[[WindowSpec], list[Column]], halo: int,
-              hot_rows: int | None = None, chunk: Column | None = None, place: str | None = None) -> DataFrame:
-    """Adds ``columns(w)`` computed over ``w = Window.partitionBy(key).orderBy(*order)``.
+def key_blocks(rows: DataFrame, halo: int) -> DataFrame:
+    """The blocks of each ``_owner`` whose rows are worth cutting, from its rows' ``_chunk`` numbers.
 
-    ``columns`` may only look back (lags, frames ending at the current row) by at most ``halo``
-    rows. ``place`` names a column for each row's number in its key's order, from 1; of rows that tie
-    on the order it tells which the other columns took to come first. ``chunk`` must not decrease along ``order`` (default: the UTC date of the first order column).
+    A block covers the chunks from ``_since`` up to ``_until`` and reads from chunk ``_start`` on, before which its
+    owner has ``_before`` rows. With p shuffle partitions there are at most 2 p blocks.
     """
-    hot = hot_keys(df, key, hot_rows) if hot_rows is not None else []
-    number = F.row_number()
-    if not hot:
-        w = Window.partitionBy(key).orderBy(*order)
-        return df.select("*", *columns(w), *([number.over(w).cast("bigint").alias(place)] if place else []))
-
-    chunk = chunk if chunk is not None else F.to_date(F.col(order[0]))
-    is_hot = F.col(key).isin(hot)
-    base = df.withColumn("_chunk", F.when(is_hot, chunk)).withColumn("_halo", F.lit(False))
-    hot_part = base.filter(is_hot)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy("_owner", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    share = F.greatest(F.ceil(sizes.agg(F.sum("_n")).scalar() / partitions), F.lit(MIN_BLOCK * halo))
+    by_chunk = Window.partitionBy("_owner").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = sizes.select("_owner", "_chunk", F.coalesce(F.sum("_n").over(by_chunk), F.lit(0)).alias("_rows"))
+    # The last chunk that begins at least ``halo`` rows earlier; without one, the block reads from the first row.
+    far_enough = Window.partitionBy("_owner").orderBy("_rows").rangeBetween(Window.unboundedPreceding, -halo)
+    chunks = chunks.select("_owner", "_chunk", F.coalesce(F.max("_chunk").over(far_enough), F.lit(LOWEST)).alias("_start"),
+                           F.coalesce(F.max("_rows").over(far_enough), F.lit(0)).alias("_before"),
+                           F.floor(F.col("_rows") / share).alias("_block"))
+    blocks = chunks.groupBy("_owner", "_block").agg(
+        F.min("_chunk").alias("_since"), F.min("_start").alias("_start"), F.min("_before").alias("_before"))
+    following = F.lead("_since").over(Window.partitionBy("_owner").orderBy("_since"))
+    blocks = blocks.withColumns({"_until": F.coalesce(following, F.lit(HIGHEST)),
+                                 "_count": F.count(F.lit(1)).over(Window.partitionBy("_owner"))})
+    return blocks.filter("_count > 1").select("_owner", "_since", "_until", "_start", "_before")
 
-    wc = Window.partitionBy(key).orderBy("_chunk")
-    counts = hot_part.groupBy(key, "_chunk").count()
-    counts = counts.withColumn("_cum", F.sum("count").over(wc.rowsBetween(Window.unboundedPreceding, 0)))
-    previous = F.collect_list(F.struct(F.col("_chunk").alias("p"), F.col("_cum").alias("cum"))).over(
-        wc.rowsBetween(-halo, -1))
-    pairs = counts.select(key, F.col("_chunk").alias("_target"),
-                          (F.col("_cum") - F.col("count")).alias("_before"), previous.alias("_prev"))
-    # A previous chunk is needed while fewer than `halo` rows lie between it and the target.
-    pairs = pairs.select(key, "_target", F.explode(
-        F.filter("_prev", lambda x: x["cum"] > F.col("_before") - F.lit(halo))).alias("x"))
-    pairs = pairs.select(key, "_target", F.col("x.p").alias("_chunk"))
 
-    wt = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c).desc() for c in order])
-    tails = hot_part.withColumn("_t", F.row_number().over(wt)).filter(F.col("_t") <= halo).drop("_t")
-    halo_rows = (tails.join(small_side(pairs), on=[key, "_chunk"])
-                 .withColumn("_chunk", F.col("_target")).drop("_target")
-                 .withColumn("_halo", F.lit(True)))
+def over_rows(df: DataFrame, key: str, order: Sequence[str], columns: Callable[[WindowSpec], list[Column]], halo: int,
+              chunk: Column | None = None, place: str | None = None) -> DataFrame:
+    """Adds ``columns(w)`` computed over ``w = Window.partitionBy(key).orderBy(*order)``.
 
-    rows = base.unionByName(halo_rows)
-    w = Window.partitionBy(key, "_chunk").orderBy(*order)
-    if not place:
-        return rows.select("*", *columns(w)).filter(~F.col("_halo")).drop("_chunk", "_halo")
-    own = number.over(w) - F.count_if("_halo").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    out = rows.select("*", *columns(w), own.alias("_own")).filter(~F.col("_halo"))
-    before = counts.select(F.col(key).alias("_k"), F.col("_chunk").alias("_c"), (F.col("_cum") - F.col("count")).alias("_before"))
-    out = out.join(small_side(before), (F.col(key) == F.col("_k")) & F.col("_chunk").eqNullSafe(F.col("_c")), "left")
-    return out.withColumn(place, F.coalesce("_before", F.lit(0)) + F.col("_own")).drop(
-        "_chunk", "_halo", "_own", "_k", "_c", "_before")
+    ``columns`` may only look back (lags, frames ending at the current row) by at most ``halo`` rows. ``place`` names
+    a column for each row's number in its key's order, from 1; of rows that tie on the order it tells which the other
+    columns took to come first. ``chunk`` is a whole number that never falls along ``order``, at whose changes a
+    history may be cut (default: the hour of the first order column).
+    """
+    chunk = F.coalesce((hours(order[0]) if chunk is None else chunk).cast("bigint"), F.lit(LOWEST))
+    blocks = key_blocks(df.select(F.col(key).alias("_owner"), chunk.alias("_chunk")), halo)
+    # A row meets its own block and those that look back to it; a row of an uncut key meets none and stays once.
+    reads = (F.col(key) == F.col("_owner")) & (F.col("_start") <= F.col("_chunk")) & (F.col("_chunk") < F.col("_until"))
+    rows = df.withColumn("_chunk", chunk).join(F.broadcast(blocks), reads, "left")
+    w = Window.partitionBy(key, "_since").orderBy(*order)
+    number = [(F.coalesce("_before", F.lit(0)) + F.row_number().over(w)).alias(place)] if place else []
+    out = rows.select(*df.columns, "_chunk", "_since", *columns(w), *number)
+    return out.filter(F.col("_since").isNull() | (F.col("_chunk") >= F.col("_since"))).drop("_chunk", "_since")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quotelake import tables
 from quotelake.operators import lists as lst
 from quotelake.session import prepare, scratch_path
-from quotelake.settings import DEFAULT
 from quotelake.sources.lists import append_history, read_symbol_list, write_list_version
 
 ADDITIONS_DATE = date(2026, 3, 16)
@@ -26,8 +25,7 @@ def read_symbol_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _effective(spark, tables_dir):
-    return lst.effective_edits(_stored(spark, tables_dir), tables.list_edits(spark, tables_dir),
-                               DEFAULT.features.hot_rows)
+    return lst.effective_edits(_stored(spark, tables_dir), tables.list_edits(spark, tables_dir))
 
 
 def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:

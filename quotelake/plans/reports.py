@@ -163,12 +163,11 @@ def signal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return signals.signal_history(_features(spark, tables_dir), DEFAULT.signals, DEFAULT.features.hot_rows)
+    return signals.signal_history(_features(spark, tables_dir), DEFAULT.signals)
 
 
 def signal_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price moves after each kind of buy signal; the features are stored first, since both directions of time read them."""
     root = scratch_path(spark, "signal_outcomes")
     write_result(_features(spark, tables_dir), root, "ml_features")
-    return signals.signal_outcomes(read_result(spark, root, "ml_features", more=True), DEFAULT.signals,
-                                   hot_rows=DEFAULT.features.hot_rows)
+    return signals.signal_outcomes(read_result(spark, root, "ml_features", more=True), DEFAULT.signals)

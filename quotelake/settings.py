@@ -19,8 +19,6 @@ class FeatureSettings:
     momentum_lag: int = 7
     periods_per_year: int = 252
     large_move_pct: float = 1.0
-    # A symbol with more rows than this is split into day chunks for row windows.
-    hot_rows: int | None = 4_000_000
 
 
 @dataclass(frozen=True)

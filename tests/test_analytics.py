@@ -1,13 +1,15 @@
-"""Daily statistics, volatility and features on hand-derived series, and the hot-key split."""
+"""Daily statistics, volatility and features on hand-derived series, and histories cut into blocks."""
 
 import datetime as dt
-import math
+import random
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from quotelake.operators import analytics, signals
+from quotelake.operators import analytics, signals, windows
 from quotelake.schemas import PROCESSED_QUOTE
-from quotelake.settings import FeatureSettings
 
 DAY = dt.datetime(2026, 3, 2, 14, 0, tzinfo=dt.timezone.utc)
 
@@ -56,21 +58,26 @@ def test_row_count_invariant(spark):
     assert counts == {"B": 13}
 
 
-def test_hot_symbol_split_equals_plain_window(spark):
-    # One symbol spread over five days with an uneven number of quotes per day.
-    parts = [quotes(spark, "HOT", [100 + math.sin(i) * 5 + d for i in range(n)], start=DAY + dt.timedelta(days=d))
-             for d, n in enumerate([3, 40, 1, 25, 12])]
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
-    df = df.unionByName(quotes(spark, "COLD", range(10, 30)))
-    plain = analytics.ml_features(df, FeatureSettings(hot_rows=None))
-    split = analytics.ml_features(df, FeatureSettings(hot_rows=30))
-    assert plain.count() == split.count() == 74 + 13
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
-    v1 = analytics.volatility_metrics(df, FeatureSettings(hot_rows=None))
-    v2 = analytics.volatility_metrics(df, FeatureSettings(hot_rows=30))
-    assert v1.exceptAll(v2).count() == 0
+@pytest.mark.parametrize("partitions", [2, 7, 187])
+def test_cut_histories_equal_plain_windows(spark, monkeypatch, partitions):
+    """One symbol's single day over many blocks, some shorter than a frame, with bursts, a gap and repeated quotes."""
+    monkeypatch.setattr(windows, "MIN_BLOCK", 0)
+    pick = random.Random(partitions)
+    parts = [quotes(spark, "HOT", [100 + pick.uniform(-5, 5) for _ in range(n)], step=dt.timedelta(minutes=60 / n),
+                    start=DAY.replace(hour=h)) for h, n in ((0, 3), (1, 1), (2, 40), (5, 25), (6, 1), (7, 60), (8, 12))]
+    df = reduce(DataFrame.unionByName, [*parts, parts[3], quotes(spark, "COLD", range(10, 30), step=dt.timedelta(minutes=2))])
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        blocks = windows.key_blocks(df.select(F.col("symbol").alias("_owner"), windows.hours("timestamp").alias("_chunk")), 29).collect()
+        got = analytics.ml_features(df).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert {b._owner for b in blocks} == {"HOT"} and len(blocks) == {2: 2, 7: 4, 187: 7}[partitions]
+    w = Window.partitionBy("symbol").orderBy(*analytics.QUOTE_ORDER)
+    plain = df.select("symbol", F.row_number().over(w).alias("place"), F.lag("price", 7).over(w).alias("price_lag_7"),
+                      F.avg("price").over(w.rowsBetween(-29, 0)).alias("ma_30d")).filter("place > 7").collect()
+    values = lambda rows: sorted((r.symbol, r.place, r.price_lag_7, r.ma_30d) for r in rows)
+    assert values(got) == values(plain) and len(got) == 167 - 7 + 13
 
 
 def test_results_do_not_depend_on_partitioning(spark):

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.operators import signals
+from quotelake.operators import signals, windows
 from quotelake.settings import SignalSettings
 
 PREV = dt.datetime(2025, 1, 14, tzinfo=dt.timezone.utc)
@@ -93,17 +93,18 @@ def outcomes_by_hand(rows, horizons):
     return out
 
 
-@pytest.mark.parametrize("hot_rows", [None, 20])
-def test_outcomes_equal_plain_python(spark, monkeypatch, hot_rows):
-    """Made-up features; also with a symbol split into stretches of 16 rows."""
-    monkeypatch.setattr(signals, "CHUNK_BITS", 4)
+@pytest.mark.parametrize("bits", [4, 10])
+def test_outcomes_equal_plain_python(spark, monkeypatch, bits):
+    """Made-up features; also with a symbol cut at every 16 rows."""
+    monkeypatch.setattr(signals, "CHUNK_BITS", bits)
+    monkeypatch.setattr(windows, "MIN_BLOCK", 0)
     pick, rows = random.Random(3), []
     for symbol, n in (("A", 70), ("B", 9), ("C", 1)):
         rows += [(symbol, i + 8, float(pick.choice([0, 98, 99, 101, 102])), pick.uniform(99, 101), 100.0, pick.uniform(1, 3), pick.uniform(-4, 8))
                  for i in range(n)]
     table = spark.createDataFrame(rows, "symbol string, place bigint, price double, ma_7d double, ma_30d double, volatility_7d double, "
                                         "price_momentum_7d double").withColumns({c: F.lit(CURR) for c in ("timestamp", "processed_at")})
-    got = {tuple(r)[:3]: tuple(r)[3:] for r in signals.signal_outcomes(table, horizons=(3, 30), hot_rows=hot_rows).collect()}
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in signals.signal_outcomes(table, horizons=(3, 30)).collect()}
     want = outcomes_by_hand(rows, (3, 30))
     assert got.keys() == want.keys()
     for kind, values in want.items():
