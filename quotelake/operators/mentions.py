@@ -266,3 +266,20 @@ def daily_unique_tickers(mentions: DataFrame, posts: DataFrame, lg_k: int = 14)
                           ["community", "post_id"])
     return dated.groupBy("date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("ticker", lg_k)).cast("bigint").alias("unique_tickers"))
+
+
+def mention_surges(mentions: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each UTC date's tickers by how far their mentions rise above the daily mean of the seven dates before.
+
+    A mention belongs to the date on which its post was created. The first seven dates have no full week behind them and
+    give no rows. Mentions are summed up per ticker and date before any window sees them.
+    """
+    dated = mentions.join(posts.select("community", "post_id", F.to_date("created_at").alias("date")), ["community", "post_id"])
+    daily = dated.filter(F.col("date").isNotNull()).groupBy("date", "ticker").agg(F.sum("mentions").alias("mentions"))
+    week = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(-7, -1)
+    before = daily.withColumn("week_before", F.coalesce(F.sum("mentions").over(week), F.lit(0)))
+    whole = before.filter(F.col("date") >= F.date_add(daily.agg(F.min("date")).scalar(), 7))
+    # Sevenfold rises are whole numbers, so equal rises tie exactly. A date has one row per ticker at most.
+    sevenfold = F.col("mentions") * 7 - F.col("week_before")
+    rank = F.row_number().over(Window.partitionBy("date").orderBy(sevenfold.desc(), "ticker"))
+    return whole.select("date", "ticker", "mentions", "week_before", (sevenfold / 7).alias("rise"), rank.alias("rank"))

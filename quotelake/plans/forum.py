@@ -70,6 +70,12 @@ def top_tickers_per_community(spark: SparkSession, tables_dir: str) -> DataFrame
     return mn.top_tickers_per_community(mention_counts(spark, tables_dir), DEFAULT.mentions.per_community_top)
 
 
+def mention_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    posts = _posts(spark, tables_dir)
+    found = mn.extract_tickers(posts, _comments(spark, tables_dir), _exclude(spark, tables_dir))
+    return mn.mention_surges(found, posts)
+
+
 def approx_unique_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = _posts(spark, tables_dir)
     found = mn.extract_tickers(posts, _comments(spark, tables_dir), _exclude(spark, tables_dir))

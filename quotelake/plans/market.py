@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake import tables
-from quotelake.operators import analytics, ingest
+from quotelake.operators import analytics, bars, history, ingest
 from quotelake.operators.signals import buy_signals, signal_summary
 from quotelake.session import prepare, scratch_path
 from quotelake.settings import DEFAULT, Settings
@@ -217,6 +217,26 @@ def volatility_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_result(spark, root, "volatility_metrics")
 
 
+def price_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilds the hourly, daily and weekly price bars from all stored quotes, replaces the stored table, returns it."""
+    root = _results_root(spark, "price_bars")
+    write_result(bars.price_bars(tables.quotes(spark, tables_dir)), root, "price_bars")
+    return read_result(spark, root, "price_bars")
+
+
+def daily_stats_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.daily_stats_revisions(tables.quotes(spark, tables_dir))
+
+
+def quote_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finds each symbol's missing trading days and writes them, one row per symbol and date, for the next fetch."""
+    root = scratch_path(spark, "quote_gaps")
+    history.quote_gaps(tables.quotes(spark, tables_dir)).write.parquet(f"{root}/gaps")
+    gaps = spark.read.parquet(f"{root}/gaps")
+    gaps.select("symbol", F.explode("days").alias("date")).write.parquet(f"{root}/to_fetch")
+    return gaps.drop("days")
+
+
 def log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.log_returns(tables.quotes(spark, tables_dir))
 

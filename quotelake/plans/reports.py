@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import tables
-from quotelake.operators import analytics, signals, views
+from quotelake.operators import analytics, bars, signals, views
 from quotelake.session import scratch_path
 from quotelake.settings import DEFAULT
 from quotelake.sources.results import read_result, write_result
@@ -86,6 +86,11 @@ def momentum_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.momentum_trend(_features(spark, tables_dir, quotes), MOMENTUM_SYMBOLS)
 
 
+def watchlist_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    daily = bars.price_bars(_quotes(spark, tables_dir)).filter("bar = 'day'")
+    return bars.watchlist_correlations(daily, tables.watchlist(spark, tables_dir))
+
+
 def price_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.price_movers(_daily(spark, tables_dir), DEFAULT.digest_top_n, "range_pct")
 

@@ -302,3 +302,50 @@ STATEMENTS.update({
     "mentions_by_community": MENTIONS_BY_COMMUNITY_SQL,
     "trend_and_risk_labels": TREND_AND_RISK_LABELS_SQL,
 })
+
+PRICE_BARS_SQL = """
+WITH q AS (SELECT symbol, price, (timezone('UTC', "timestamp"), processed_at, price, volume) AS place, timezone('UTC', "timestamp") AS t
+           FROM processed_quotes WHERE NOT isnan(price)),
+b AS (SELECT symbol, bar, date_trunc(bar, t) AS bar_start, arg_min(price, place) AS open, max(price) AS high, min(price) AS low,
+             arg_max(price, place) AS close, count(*) AS quotes
+      FROM q, (VALUES ('hour'), ('day'), ('week')) AS kinds(bar) GROUP BY 1, 2, 3)
+SELECT * EXCLUDE (p), (close - p) / nullif(p, 0) * 100 AS change_pct
+FROM (SELECT *, lag(close) OVER (PARTITION BY symbol, bar ORDER BY bar_start) AS p FROM b)
+"""
+
+WATCHLIST_CORRELATIONS_SQL = f"""
+WITH c AS (SELECT symbol, bar_start AS d, close, lag(bar_start) OVER w AS s, lag(close) OVER w AS p
+           FROM ({PRICE_BARS_SQL}) WHERE bar = 'day' WINDOW w AS (PARTITION BY symbol ORDER BY bar_start)),
+r AS (SELECT symbol, d, s, ln(close / p) AS r FROM c WHERE close > 0 AND p > 0)
+SELECT a.symbol, b.symbol, count(*), CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END
+FROM r AS a JOIN r AS b ON a.d = b.d AND a.s = b.s AND a.symbol != b.symbol
+WHERE a.symbol IN (SELECT symbol FROM watchlist) GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+# A day is missing when the symbol was seen before it and not on it; missing days less their number in
+# the symbol's own count stay the same along a gap.
+QUOTE_GAPS_SQL = f"""
+WITH seen AS (SELECT DISTINCT symbol, {_UTC_DATE.format(c='"timestamp"')} AS d FROM processed_quotes),
+days AS (SELECT d, row_number() OVER (ORDER BY d) AS n FROM (SELECT DISTINCT d FROM seen WHERE isodow(d) < 6)),
+missing AS (SELECT f.symbol, d, n FROM (SELECT symbol, min(d) AS first FROM seen WHERE isodow(d) < 6 GROUP BY 1) AS f
+            JOIN days ON d > first ANTI JOIN seen USING (symbol, d))
+SELECT symbol, min(d), max(d), count(*), max(n) = (SELECT max(n) FROM days)
+FROM (SELECT *, n - row_number() OVER (PARTITION BY symbol ORDER BY n) AS gap FROM missing) GROUP BY symbol, gap
+"""
+
+DAILY_STATS_REVISIONS_SQL = f"""
+WITH q AS (SELECT symbol, {_UTC_DATE.format(c='"timestamp"')} AS date, {_UTC_DATE.format(c='processed_at')} AS known, {_P} AS p, volume
+           FROM processed_quotes),
+v AS (SELECT DISTINCT symbol, date, known AS known_from FROM q)
+SELECT symbol, date, known_from, lead(known_from) OVER (PARTITION BY symbol, date ORDER BY known_from) AS known_to,
+       avg(p), min(p), max(p), stddev_samp(p), CAST(sum(volume) AS BIGINT), count(*), max(p) - min(p),
+       (max(p) - min(p)) / nullif(avg(p), 0) * 100
+FROM v JOIN q USING (symbol, date) WHERE known <= known_from GROUP BY 1, 2, 3
+"""
+
+STATEMENTS.update({
+    "price_bars_job": PRICE_BARS_SQL,
+    "watchlist_correlations": WATCHLIST_CORRELATIONS_SQL,
+    "quote_gaps": QUOTE_GAPS_SQL,
+    "daily_stats_revisions": DAILY_STATS_REVISIONS_SQL,
+})

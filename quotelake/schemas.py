@@ -69,6 +69,12 @@ RESULT_TABLES: dict[str, tuple[StructType, str]] = {
     "volatility_metrics": (VOLATILITY_METRICS, "date"),
 }
 
+PRICE_BARS = _s(("symbol", S), ("bar", S), ("bar_start", T), ("open", D), ("high", D), ("low", D), ("close", D),
+                ("quotes", L), ("change_pct", D))
+
+# Every table that jobs replace as a whole: the result tables and the bars that charts read.
+STORED_TABLES = RESULT_TABLES | {"price_bars": (PRICE_BARS, "bar")}
+
 # Columns that a stored table also has, for jobs that ask for them.
 MORE_STORED: dict[str, StructType] = {"ml_features": _s(("place", L))}
 

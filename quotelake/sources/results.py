@@ -18,7 +18,7 @@ def table_path(root: str, table: str) -> str:
 
 def write_result(df: DataFrame, root: str, table: str, partition_by: str | None = None) -> None:
     """Replaces a whole result table, partitioned by its partition column."""
-    schema, part = schemas.RESULT_TABLES[table]
+    schema, part = schemas.STORED_TABLES[table]
     part = partition_by or part
     # Rebalance: few files per partition value; adaptive execution splits a hot one.
     more = [f.name for f in schemas.MORE_STORED.get(table, ()) if f.name in df.columns]
@@ -30,7 +30,7 @@ def write_result(df: DataFrame, root: str, table: str, partition_by: str | None
 def read_result(spark: SparkSession, root: str, table: str, more: bool = False) -> DataFrame:
     """A result table with its partition column recovered from folder names and typed by the
     table's schema; empty when the table was never written. ``more`` adds the columns of ``MORE_STORED``."""
-    schema, _ = schemas.RESULT_TABLES[table]
+    schema, _ = schemas.STORED_TABLES[table]
     if more:
         schema = StructType(schema.fields + schemas.MORE_STORED[table].fields)
     df = read_or_empty(spark, "parquet", table_path(root, table), schema)

@@ -14,6 +14,10 @@ QUERIES = {
     "volatility_metrics_job": market.volatility_metrics_job,
     "read_result_table": market.read_result_table,
     "log_returns": market.log_returns,
+    "price_bars_job": market.price_bars_job,
+    "daily_stats_revisions": market.daily_stats_revisions,
+    "quote_gaps": market.quote_gaps,
+    "watchlist_correlations": reports.watchlist_correlations,
     "recent_daily_stats": reports.recent_daily_stats,
     "market_summary": reports.market_summary,
     "most_volatile": reports.most_volatile,
