@@ -1,8 +1,8 @@
 """Document quality by a vote of the nearest labelled documents in a latent-semantic space.
 
-A document is described by how often each pair of neighbouring characters occurs in it, letters being
-taken by their case only, and by how much its words repeat. That tells prose from lists, shouting, markup
-remains and repeated text in any language, and reads whole texts at a few operations a byte.
+A document is described by its words, by how often each pair of neighbouring characters occurs in it, letters
+being taken by their case only, and by how much its words repeat. The words tell what it says, the rest tells prose
+from lists, shouting, markup remains and repeated text in any language. Whole texts are read at a few operations a byte.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ DIMENSIONS = 32
 NEIGHBOURS = 15
 BLOCK_ROWS = 1024
 SLICE_CHARS = 1 << 20
+WORD_TERMS = 1024   # words share this many terms by their hashes
 
 _marks = "\n\t " + string.punctuation
 _kinds = np.ones(256, np.int64)  # other bytes belong to letters outside ASCII
@@ -32,19 +33,22 @@ for _places, _kind in ((range(65, 91), 2), (range(48, 58), 3), (range(32), 0)):
     _kinds[list(_places)] = _kind
 _kinds[list(_marks.encode())] = np.arange(4, 4 + len(_marks))
 _width = 4 + len(_marks)
+_pairs = _width * _width
+_terms = _pairs + 3 + WORD_TERMS
 
 
-def style_terms(texts: list[str]) -> np.ndarray:
+def text_terms(texts: list[str]) -> np.ndarray:
     """A row per text: the square roots of its terms' shares."""
-    rows = np.zeros((len(texts), _width * _width + 3), np.float32)
+    rows = np.zeros((len(texts), _terms), np.float32)
     hashes, counts = word_hashes(texts)
     ends = np.cumsum(counts)
     for row, text, end, n in zip(rows, texts, ends.tolist(), counts.tolist()):
         kinds = _kinds[np.frombuffer(f" {text} ".encode(), np.uint8)]
-        row[:-3] = np.bincount(kinds[:-1] * _width + kinds[1:], minlength=_width * _width)
+        row[:_pairs] = np.bincount(kinds[:-1] * _width + kinds[1:], minlength=_pairs)
         words = hashes[end - n:end]
         distinct = len(np.unique(words))
-        row[-3:] = np.count_nonzero(words[1:] == words[:-1]), n - distinct, distinct
+        row[_pairs:_pairs + 3] = np.count_nonzero(words[1:] == words[:-1]), n - distinct, distinct
+        row[_pairs + 3:] = np.bincount((words % WORD_TERMS).astype(np.int64), minlength=WORD_TERMS)
     return np.sqrt(rows / rows.sum(axis=1, keepdims=True))
 
 
@@ -94,7 +98,7 @@ def term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[slice, pa.Rec
     for batch in batches:
         texts = batch.column("text").to_pylist()
         for part in text_slices(texts, SLICE_CHARS):
-            yield part, batch, style_terms(texts[part])
+            yield part, batch, text_terms(texts[part])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> NeighbourVote:
@@ -114,7 +118,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
 
     found = sorted(texts.mapInArrow(terms, "id bigint, label double, terms binary").collect())
     if not found:
-        return NeighbourVote(np.zeros((_width * _width + 3, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
+        return NeighbourVote(np.zeros((_terms, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
     return NeighbourVote.fit(np.array([np.frombuffer(r.terms, np.float32) for r in found]), np.array([r.label for r in found]))
 
 
@@ -143,6 +147,6 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def score(texts: pd.Series) -> pd.Series:
         values = texts.tolist()
-        return pd.Series(np.concatenate([model.score(style_terms(values[p])) for p in text_slices(values, SLICE_CHARS)]))
+        return pd.Series(np.concatenate([model.score(text_terms(values[p])) for p in text_slices(values, SLICE_CHARS)]))
 
     return docs.filter(F.pandas_udf(score, "double")(F.coalesce("text", F.lit(""))) >= 0.5)

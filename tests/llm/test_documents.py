@@ -202,3 +202,33 @@ def test_redaction_keeps_rows_and_clean_texts(spark, odd_docs):
     digests = {r.doc_id: r for r in secret_scan.span_digests(secret_scan.scan_secrets(docs)).collect()}
     assert (digests[99].n_assign, digests[99].n_hex, digests[99].spans) == (1, 1, "assign:4:52,hex:12:52")
     assert digests[0].spans == ""
+
+
+def test_quality_votes_equal_brute_force():
+    """Random made-up terms: cosines in the space of the leading singular vectors, one document at a time."""
+    pick = np.random.Generator(np.random.PCG64(5))
+    terms, labels = pick.random((60, 12)).astype(np.float32), pick.integers(0, 2, 60)
+    asked = np.concatenate([pick.random((20, 12)), np.zeros((1, 12))]).astype(np.float32)
+    model = quality.NeighbourVote.fit(terms, labels, dimensions=4)
+    weights = 1 + np.log((1 + 60) / (1 + np.count_nonzero(terms, axis=0)))
+    weighted = terms * weights
+    axes = np.linalg.svd(weighted / np.linalg.norm(weighted, axis=1, keepdims=True))[2][:4]
+    for row, got in zip(asked, model.score(asked, 7)):
+        cosines = [np.dot(axes @ (row * weights), axes @ w) / (np.linalg.norm(axes @ (row * weights)) * np.linalg.norm(axes @ w) + 1e-12)
+                   for w in weighted]
+        near = sorted(range(60), key=lambda i: -cosines[i])[:7]
+        votes = [max(cosines[i], 1e-6) for i in near]
+        if row.any():
+            assert got == pytest.approx(sum(v * labels[i] for v, i in zip(votes, near)) / sum(votes), abs=1e-4)
+        else:
+            assert 0 <= got <= 1
+
+
+def test_quality_reads_the_words(spark):
+    """Made-up texts alike in letters, length and marks, good or bad by their words alone."""
+    pick = random.Random(8)
+    words = {1: ["river", "stone", "cloud", "maple"], 0: ["cheap", "pills", "bonus", "prize"]}
+    docs = [(i, " ".join(pick.choice(words[i % 2]) for _ in range(30))) for i in range(90)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in docs], "doc_id bigint, quality int")
+    rows = quality.score_quality(spark.createDataFrame(docs, "doc_id bigint, text string"), labels).filter("held_out").collect()
+    assert len(rows) > 15 and all(r.predicted == r.doc_id % 2 for r in rows)
