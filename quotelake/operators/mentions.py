@@ -83,7 +83,8 @@ def recent_posts(posts: DataFrame, as_of: datetime, hours: int = 24, limit: int
 def comments_of_recent_posts(comments: DataFrame, recent: DataFrame) -> DataFrame:
     """Comments whose post is in ``recent``, carrying the post's creation time."""
     posts = recent.select("community", "post_id", F.col("created_at").alias("post_created_at"))
-    return comments.join(small_side(posts), ["community", "post_id"]).select(
+    # Adaptive execution knows the size of the shuffled posts and broadcasts them where they are small.
+    return comments.join(posts, ["community", "post_id"]).select(
         "community", "post_id", "position", "body", "post_created_at")
 
 
