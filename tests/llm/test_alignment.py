@@ -72,6 +72,20 @@ def test_alignment_equals_all_ends_compared(spark, files):
     assert texts == {r.doc_id: listed(g) for r, g in zip(rows, groups)}
 
 
+def test_words_are_forgotten_when_their_memory_is_full(files, monkeypatch):
+    """Made-up words, new ones in every text."""
+    texts = [" ".join(f"w{'abcdefghij'[i % 10]}{i * 500 + j}" for j in range(500)) for i in range(20)]
+    with open(files[1], "rb") as f:
+        definition, model = read_definition(files[0]), f.read()
+    want = [[w.groups for w in alignment.Aligner(definition, model).align([t])[1]] for t in texts[-2:]]
+    monkeypatch.setattr(alignment, "WORD_CACHE_BYTES", 1 << 17)
+    monkeypatch.setattr(alignment, "ENCODER_CACHE_BYTES", 1 << 16)
+    small = alignment.Aligner(definition, model)
+    got = [[w.groups for w in small.align([t])[1]] for t in texts]
+    assert got[-2:] == want
+    assert len(small._cache.values) < 2000 and len(small._first._cache.values) < 2000
+
+
 def test_groups_of_any_ends():
     pick = random.Random(1)
     for _ in range(300):
