@@ -7,6 +7,7 @@ worker keeps the ids of the chunks it has met and asks the library only for new
 
 from __future__ import annotations
 
+import codecs
 import functools
 import os
 import re
@@ -76,7 +77,9 @@ def distinct_chunks(texts: Sequence[str], odd: str = ODD_SPACES) -> tuple[list[i
     even = pc.invert(pc.match_substring_regex(column, odd))
     lists = pc.split_pattern(pc.binary_join_element_wise(FIRST, column.filter(even), ""), " ")
     found = lists.flatten().dictionary_encode()
-    words = [" " + w[1:] if w[:1] == FIRST else w for w in found.dictionary.to_numpy(zero_copy_only=False).tolist()]
+    words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+    for i in np.flatnonzero(pc.starts_with(found.dictionary, FIRST).to_numpy(zero_copy_only=False)).tolist():
+        words[i] = " " + words[i][1:]
     return (np.flatnonzero(even.to_numpy(zero_copy_only=False)).tolist(), words, found.indices.to_numpy(),
             pc.list_value_length(lists).to_numpy())
 
@@ -100,20 +103,27 @@ class ChunkCache:
     def __init__(self, compute, limit: int = CACHE_BYTES):
         self._compute, self._limit, self._size, self.values = compute, limit, 0, {}
 
-    def learn(self, chunks: set[str]) -> dict:
+    def _add(self, new: list[str]) -> list:
         if self._size > self._limit:
             self.values, self._size = {}, 0
-        new, before = list(chunks.difference(self.values)), len(self.values)
-        self.values.update(zip(new, self._compute(new), strict=True))
+        before, found = len(self.values), self._compute(new)
+        self.values.update(zip(new, found, strict=True))
         self._size += sum(map(len, new)) * 4 + 150 * (len(self.values) - before)
+        return found
+
+    def learn(self, chunks: set[str]) -> dict:
+        if self._size > self._limit:
+            self.values, self._size = {}, 0
+        self._add(list(chunks.difference(self.values)))
         return self.values
 
     def take(self, chunks: list[str]) -> list:
         """The value of each of these distinct chunks."""
         found = list(map(self.values.get, chunks))
         if None in found:
-            values = self.learn({c for c, v in zip(chunks, found) if v is None})
-            found = [values[c] if v is None else v for c, v in zip(chunks, found)]
+            places = [i for i, v in enumerate(found) if v is None]
+            for i, value in zip(places, self._add([chunks[i] for i in places]), strict=True):
+                found[i] = value
         return found
 
 
@@ -130,7 +140,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = not special
         self._model = self._tokenizer.model
-        self._letters = dict(enumerate(byte_letters()))
+        self._letters = "".join(byte_letters())
         self._space = self._letters[32] if self._ids(" a") != self._ids("a") else ""
         self._lower = self._ids("A") == self._ids("a")
         self._marks: dict[str, bytes] = {}
@@ -146,7 +156,7 @@ class Encoder:
         chunk = word if spaced or not self._space else " " + word
         ids = self._cache.values.get(chunk)
         if ids is None:
-            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+            letters = word if word.isascii() else codecs.charmap_decode(word.encode(), "strict", self._letters)[0]
             tokens = self._model.tokenize(self._space + letters if spaced else letters)
             self._cache.values[chunk] = ids = array("I", [t.id for t in tokens]).tobytes()
         return ids
@@ -199,18 +209,23 @@ class Encoder:
             self._ending = ends, flags
         return self._ending[1]
 
-    def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
-        for part in text_slices(texts, ENCODE_CHARS):
+    def _whole(self, text: str) -> Iterator[bytes]:
+        chunks = split_chunks(text)
+        return map(self._cache.learn(set(chunks)).__getitem__, chunks)
+
+    def encode(self, texts: Sequence[str], chars: int = ENCODE_CHARS) -> Iterator[bytes]:
+        """Each text's ids. About ``chars`` characters are encoded at once: more take more memory and repeat fewer words."""
+        for part in text_slices(texts, chars):
             places, chunks, codes, counts = distinct_chunks(texts[part])
             found = dict(zip(places, joined(self._cache.take(chunks), codes, counts)))
             for i, text in enumerate(texts[part]):
-                yield found[i] if i in found else b"".join(self._cache.take(split_chunks(text)))
+                yield found[i] if i in found else b"".join(self._whole(text))
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, cache_bytes: int = CACHE_BYTES) -> Encoder:
     """One encoder per worker process and tokenizer file, kept between tasks."""
-    return Encoder(definition)
+    return Encoder(definition, cache_bytes=cache_bytes)
 
 
 def read_definition(path: str) -> str:

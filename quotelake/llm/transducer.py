@@ -172,7 +172,8 @@ class PieceTransducer:
                     yield found[i] if text else b""
                 else:
                     first, *rest = self._chunks(self._prefix + text.replace(" ", SPACE))
-                    yield b"".join(self._cache.take([first, *(SPACE + c for c in rest)]))
+                    chunks = [first, *(SPACE + c for c in rest)]
+                    yield b"".join(map(self._cache.learn(set(chunks)).__getitem__, chunks))
 
     def decode(self, ids: bytes) -> str:
         """The text of such ids. The mark that stands for a space in the pieces is read as a space."""

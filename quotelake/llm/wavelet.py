@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from quotelake.llm.tokens import encoder, read_definition
 
 SHARD_TOKENS = 1 << 21
+CACHE_BYTES = 192 << 20
+ENCODE_CHARS = 1 << 22
 SHARD_SCHEMA = ("part int, shard int, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, tokens binary")
 
 
@@ -59,10 +61,11 @@ class WaveletMatrix:
         values = np.zeros(self.size, np.uint16 if len(self._packed) <= 16 else np.uint32)
         for bit, i in enumerate(range(len(self._packed) - 1, -1, -1)):
             ones = self._plane(i)
-            zeros = self.size - int(np.count_nonzero(ones))
+            at = np.flatnonzero(ones)
+            zeros = self.size - len(at)
             above = np.empty_like(values)
-            above[~ones] = values[:zeros]
-            above[ones] = values[zeros:] | values.dtype.type(1 << bit)
+            above[np.flatnonzero(~ones)] = values[:zeros]
+            above[at] = values[zeros:] | values.dtype.type(1 << bit)
             values = above
         return values
 
@@ -155,7 +158,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, end_id: int, path:
             ], names=["part", "shard", "doc_ids", "lengths", "n_tokens", "tokens"])
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(definition).encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(definition, CACHE_BYTES).encode(batch.column(1).to_pylist(), ENCODE_CHARS)):
                 held.append(ids + end)
                 doc_ids.append(doc_id)
                 lengths.append(len(held[-1]) // 4)

@@ -115,3 +115,14 @@ def test_counts_and_pieces_of_odd_rows(odd_docs, no_docs, tokenizer):
     assert all(r.decodes_back for r in transducer.piece_digests(odd_docs, tokenizer("piece_bpe_32k.model")).collect())
     assert counting.count_tokens(no_docs, tokenizer("byte_bpe_50k.json")).count() == 0
     assert transducer.encode_pieces(no_docs, tokenizer("piece_bpe_32k.model")).count() == 0
+
+
+def test_new_chunks_are_computed_once_for_many_texts(tokenizer):
+    texts = [f"word{i % 7} Naïve, {'same ' * 50}end" for i in range(200)]
+    found = []
+    for chars in (1, 1 << 22):
+        encoder, looked_up = tokens.Encoder(tokens.read_definition(tokenizer("word_bpe_49k.json"))), []
+        take = encoder._cache.take
+        encoder._cache.take = lambda chunks: looked_up.extend(chunks) or take(chunks)
+        found.append((list(encoder.encode(texts, chars)), len(looked_up)))
+    assert found[0][0] == found[1][0] and found[1][1] < found[0][1] / 50
