@@ -163,27 +163,31 @@ def near(a: str, b: str) -> Column:
     return (5 * F.least(n, m) >= 4 * F.greatest(n, m)) & (9 * differ <= n + m)
 
 
-def candidate_groups(sharing: DataFrame, path: str) -> DataFrame:
-    """node (a doc_id) and root for all documents connected by pairs that share a piece and have near sketches, from the
-    documents of each piece (piece, doc_id, n_shingles, sketch), which are stored under ``path``.
+def candidate_groups(sharing: DataFrame, sketches: DataFrame, path: str) -> DataFrame:
+    """node (a set's key) and root for all sets connected by pairs that share a piece and have near sketches, from the sets
+    of each piece (piece, key), which are stored under ``path``, and each set's key, n_shingles and sketch.
 
     Each set is first compared with the first one of each of its pieces, which connects most near copies. Only sets
-    of one piece that are still apart are then compared with each other.
+    of one piece that are still apart are then compared with each other. A pair usually shares many pieces, so pieces
+    are matched by keys alone, and sketches, which are many times larger, join the distinct pairs.
     """
-    sharing.select("piece", F.struct(F.col("doc_id").alias("id"), "n_shingles", "sketch").alias("own")).write.parquet(path)
-    members = sharing.sparkSession.read.schema("piece bigint, own struct<id: bigint, n_shingles: bigint, sketch: array<bigint>>").parquet(path)
+    sharing.select("piece", "key").write.parquet(path)
+    members = sharing.sparkSession.read.schema("piece bigint, key bigint").parquet(path)
+    sketch_of = sketches.select("key", F.struct("n_shingles", "sketch").alias("own"))
     piece = Window.partitionBy("piece")
-    stars = connected_components(members.withColumn("first", F.min("own").over(piece)).filter("own.id <> first.id")
-                                 .filter(near("own", "first")).select(F.col("own.id").alias("a"), F.col("first.id").alias("b")))
-    rooted = (members.join(stars, F.col("own.id") == F.col("node"), "left")
-              .select("piece", "own", F.coalesce("root", "own.id").alias("root"))
+    firsts = members.select("key", F.min("key").over(piece).alias("first")).filter("key <> first").distinct()
+    stars = connected_components(
+        firsts.join(sketch_of, "key").join(sketch_of.select(F.col("key").alias("first"), F.col("own").alias("other")), "first")
+        .filter(near("own", "other")).select(F.col("key").alias("a"), F.col("first").alias("b")))
+    rooted = (members.join(stars, F.col("key") == F.col("node"), "left").select("piece", "key", F.coalesce("root", "key").alias("root"))
+              .withColumn("_apart", F.min("root").over(piece) < F.max("root").over(piece)).filter("_apart")
               .withColumn("_size", F.count("*").over(Window.partitionBy("piece", "root")))
               .withColumn("_main", F.max(F.struct("_size", "root")).over(piece)["root"])
-              .withColumn("_apart", F.max(F.col("root") != F.col("_main")).over(piece)).filter("_apart"))
-    others = rooted.filter("root <> _main").select("piece", F.col("own").alias("other"), F.col("root").alias("_root"))
+              .join(sketch_of, "key").select("piece", "key", "root", "_main", "own"))
+    others = rooted.filter("root <> _main").select("piece", F.col("key").alias("_key"), F.col("root").alias("_root"), F.col("own").alias("other"))
     apart = others.join(rooted, "piece").filter("root <> _root").filter(near("own", "other"))
     return connected_components(stars.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
-        apart.select(F.col("own.id").alias("a"), F.col("other.id").alias("b"))))
+        apart.select(F.col("key").alias("a"), F.col("_key").alias("b"))))
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -251,10 +255,11 @@ def similar_components(docs: DataFrame) -> DataFrame:
     equal = ["n_shingles", "set_key"]
     firsts = sets.filter("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("_copies"))
     known = firsts.filter("first_id is not null")
-    sharing = shared.join(known, F.col("key") == F.col("set_key")).select("piece", F.col("first_id").alias("doc_id"), *equal)
-    sketched = stored.filter("not is_count").select("doc_id", *equal, "sketch")
-    groups = candidate_groups(sharing.join(sketched, ["doc_id", *equal]), scratch_path(spark, "shared-pieces"))
-    members = known.join(groups, F.col("first_id") == F.col("node")).select(F.col("first_id").alias("doc_id"), "n_shingles", "root")
+    sketches = (stored.filter("not is_count and n_shingles > 0").select(F.col("set_key").alias("key"), "n_shingles", "sketch")
+                .dropDuplicates(["key"]))
+    groups = candidate_groups(shared, sketches, scratch_path(spark, "shared-pieces"))
+    members = known.join(groups, F.col("set_key") == F.col("node")).select(
+        F.col("first_id").alias("doc_id"), "n_shingles", F.min("first_id").over(Window.partitionBy("root")).alias("root"))
     links = compare_groups(texts.join(members, "doc_id"))
     roots = connected_components(links)
     named = (firsts.join(roots, F.col("first_id") == F.col("node"), "left").filter("_copies > 1 or root is not null")

@@ -91,6 +91,16 @@ def test_a_common_passage_brings_no_unrelated_texts_together(spark, monkeypatch)
     assert {(r.doc_id, r.root) for r in compared} == pairs
 
 
+def test_pieces_are_matched_by_keys_alone(spark, tmp_path):
+    """Made-up sketches: sets 1 and 2 are near, 3 shares their pieces but is far, 4 is near 3."""
+    sharing = spark.createDataFrame([(p, k) for p in range(5) for k in (1, 2, 3, 4)], "piece bigint, key bigint")
+    sketches = spark.createDataFrame([(k, 90, [bits] * 12) for k, bits in ((1, 0), (2, 1), (3, -1), (4, -2))],
+                                     "key bigint, n_shingles bigint, sketch array<bigint>")
+    groups = parity_join.candidate_groups(sharing, sketches, str(tmp_path / "pieces"))
+    assert {r.node: r.root for r in groups.collect()} == {1: 1, 2: 1, 3: 3, 4: 3}
+    assert spark.read.parquet(str(tmp_path / "pieces")).columns == ["piece", "key"]
+
+
 def test_blocks_of_a_large_group_link_like_one(spark, monkeypatch):
     monkeypatch.setattr(parity_join, "BLOCK_SHINGLES", 300)
     words = [f"w{i}" for i in range(60)]
