@@ -261,7 +261,10 @@ def similar_components(docs: DataFrame) -> DataFrame:
     groups = candidate_groups(shared, sketches, scratch_path(spark, "shared-pieces"))
     members = known.join(groups, F.col("set_key") == F.col("node")).select(
         F.col("first_id").alias("doc_id"), "n_shingles", F.min("first_id").over(Window.partitionBy("root")).alias("root"))
-    links = compare_groups(texts.join(members, "doc_id"))
+    # Stored, so that their size is known: where they are few, they go to the texts, and no text is shuffled to find them.
+    path = scratch_path(spark, "group-members")
+    members.write.parquet(path)
+    links = compare_groups(texts.join(spark.read.schema("doc_id bigint, n_shingles bigint, root bigint").parquet(path), "doc_id"))
     roots = connected_components(links)
     named = (firsts.join(roots, F.col("first_id") == F.col("node"), "left").filter("_copies > 1 or root is not null")
              .select(*equal, F.coalesce("root", "first_id").alias("_component")))
