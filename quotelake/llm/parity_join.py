@@ -14,6 +14,7 @@ a comparison of sketches and brings no unrelated texts together, however large t
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -34,6 +35,8 @@ COUNT_BITS = 20         # shingles are counted in 2**20 classes, whatever the co
 COUNT_CHUNKS = 64
 SKETCH_BITS = 1024
 BLOCK_SHINGLES = 1 << 18
+BLOCK_SETS = 1024
+COMPARED_WORDS = 1 << 18
 SLICE_CHARS = 1 << 19
 SET_SCHEMA = ("doc_id bigint, n_shingles bigint, set_key bigint, sketch array<bigint>, part bigint, chunk int, counts binary")
 
@@ -163,13 +166,77 @@ def near(a: str, b: str) -> Column:
     return (5 * F.least(n, m) >= 4 * F.greatest(n, m)) & (9 * differ <= n + m)
 
 
+def links_apart(roots: np.ndarray, loose: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int]]:
+    """Links between roots that connect whatever near pairs connect among the sets of one piece. One set of each pair is
+    loose. Sets of two blocks are compared between the blocks only."""
+    group, links, across = np.unique(roots, return_inverse=True)[1], [], blocks.min() < blocks.max()
+    widths = np.fromiter(map(len, sketches), np.int64, len(sketches))
+    found = np.unique(widths).tolist()
+
+    def bits(places: np.ndarray, width: int, other: int) -> np.ndarray:
+        """Sketches in the form in which they are compared with those of the other width: the first third is for smaller ones."""
+        rows = np.stack(sketches[places]).view(np.uint64)
+        return rows[:, :width // 3] if width > other else rows[:, width // 3:]
+
+    for width, other in ((w, v) for w in found for v in found if w <= 2 * v and v <= 2 * w):
+        rows, columns = np.flatnonzero(loose & (widths == width)), np.flatnonzero(widths == other)
+        if not len(rows):
+            continue
+        own, others, m = bits(rows, width, other), bits(columns, other, width), sizes[columns]
+        step = max(1, COMPARED_WORDS // others.size)
+        for start in range(0, len(rows), step):
+            part = rows[start:start + step]
+            n = sizes[part, None]
+            differ = np.bitwise_count(own[start:start + step, None] ^ others).sum(axis=2, dtype=np.int64)
+            near = (group[part, None] != group[columns]) & (9 * differ <= n + m) & (5 * np.minimum(n, m) >= 4 * np.maximum(n, m))
+            if across:
+                near &= blocks[part, None] != blocks[columns]
+            i, j = np.nonzero(near)
+            i, j = part[i], columns[j]
+            while len(i):
+                links.append((int(roots[i[0]]), int(roots[j[0]])))
+                group[group == group[i[0]]] = group[j[0]]
+                still = group[i] != group[j]
+                i, j = i[still], j[still]
+    return links
+
+
+def compare_apart(rooted: DataFrame) -> DataFrame:
+    """Links (a, b) between the roots of each piece's sets (piece, blocks, block, root, loose, n_shingles, sketch). Each pair of a
+    piece's blocks is compared for itself, so a task holds two blocks at most."""
+    order = ["piece", "low", "high"]
+    rows = (rooted.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("piece", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"),
+                    "block", "root", "loose", "n_shingles", "sketch"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []  # rows of a group that the next batch may go on with
+        for batch in itertools.chain(batches, [None]):
+            held += [] if batch is None else [pa.Table.from_batches([batch])]
+            if not held:
+                return
+            rows, links = pa.concat_tables(held).combine_chunks(), []
+            names = np.stack([rows[c].to_numpy() for c in order])
+            ends = (np.flatnonzero((names[:, 1:] != names[:, :-1]).any(axis=0)) + 1).tolist()
+            if batch is None and len(rows):
+                ends.append(len(rows))
+            columns = [rows[c].to_numpy() for c in ("root", "loose", "n_shingles", "sketch", "block")]
+            for start, end in zip([0, *ends], ends):
+                links += links_apart(*(c[start:end] for c in columns))
+            held = [rows.slice(ends[-1] if ends else 0)]
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    return rows.repartition(*order).sortWithinPartitions(*order).mapInArrow(compare, "a bigint, b bigint")
+
+
 def candidate_groups(sharing: DataFrame, sketches: DataFrame, path: str) -> DataFrame:
     """node (a set's key) and root for all sets connected by pairs that share a piece and have near sketches, from the sets
     of each piece (piece, key), which are stored under ``path``, and each set's key, n_shingles and sketch.
 
     Each set is first compared with the first one of each of its pieces, which connects most near copies. Only sets
-    of one piece that are still apart are then compared with each other. A pair usually shares many pieces, so pieces
-    are matched by keys alone, and sketches, which are many times larger, join the distinct pairs.
+    of one piece that are still apart are then compared with each other. Near copies that differ widely can be near in
+    very many pairs, so these comparisons return the links that connect them, not the pairs. A pair usually shares many
+    pieces, so pieces are matched by keys alone, and sketches, which are many times larger, join the distinct pairs.
     """
     sharing.select("piece", "key").write.parquet(path)
     members = sharing.sparkSession.read.schema("piece bigint, key bigint").parquet(path)
@@ -182,12 +249,11 @@ def candidate_groups(sharing: DataFrame, sketches: DataFrame, path: str) -> Data
     rooted = (members.join(stars, F.col("key") == F.col("node"), "left").select("piece", "key", F.coalesce("root", "key").alias("root"))
               .withColumn("_apart", F.min("root").over(piece) < F.max("root").over(piece)).filter("_apart")
               .withColumn("_size", F.count("*").over(Window.partitionBy("piece", "root")))
-              .withColumn("_main", F.max(F.struct("_size", "root")).over(piece)["root"])
-              .join(sketch_of, "key").select("piece", "key", "root", "_main", "own"))
-    others = rooted.filter("root <> _main").select("piece", F.col("key").alias("_key"), F.col("root").alias("_root"), F.col("own").alias("other"))
-    apart = others.join(rooted, "piece").filter("root <> _root").filter(near("own", "other"))
-    return connected_components(stars.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
-        apart.select(F.col("key").alias("a"), F.col("_key").alias("b"))))
+              .withColumn("loose", F.col("root") != F.max(F.struct("_size", "root")).over(piece)["root"])
+              .withColumn("blocks", F.ceil(F.count("*").over(piece) / BLOCK_SETS).cast("int"))
+              .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+              .join(sketches.select("key", "n_shingles", "sketch"), "key"))
+    return connected_components(stars.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(compare_apart(rooted)))
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:

@@ -102,6 +102,25 @@ def test_pieces_are_matched_by_keys_alone(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "pieces")).columns == ["piece", "key"]
 
 
+@pytest.mark.parametrize("block_sets", [1024, 7])
+def test_sets_apart_return_links_not_pairs(spark, monkeypatch, tmp_path, block_sets):
+    """Made-up sketches of two sizes: set 0, the first of the only piece, is far from all others, which are all near each other
+    but for the last ten, which are near nothing."""
+    returned, compare = [], parity_join.connected_components
+    monkeypatch.setattr(parity_join, "BLOCK_SETS", block_sets, raising=False)
+    monkeypatch.setattr(parity_join, "connected_components", lambda edges: returned.append(edges.count()) or compare(edges))
+    short, long = [0] * 12, [0] * 24
+    rows = [(0, 500, [-1] * 12)] + [(k, 500 + k % 2 * 20, long if k % 2 else short) for k in range(1, 41)]
+    rows += [(k, 500, [k * 0x9E3779B97F4A7C15 % (1 << 62)] * 12) for k in range(41, 51)]
+    sketches = spark.createDataFrame(rows, "key bigint, n_shingles bigint, sketch array<bigint>")
+    groups = parity_join.candidate_groups(sketches.selectExpr("1L AS piece", "key"), sketches, str(tmp_path / "pieces"))
+    pairs = (sketches.selectExpr("key AS a", "struct(n_shingles, sketch) AS own").crossJoin(sketches.selectExpr("key AS b", "struct(n_shingles, sketch) AS other"))
+             .filter("a < b").filter(parity_join.near("own", "other")).select("a", "b"))
+    assert {tuple(r) for r in groups.collect()} == {tuple(r) for r in compare(pairs).collect()}
+    assert pairs.count() >= 780
+    assert returned[1] < 50 * (1 if block_sets > 50 else 8)
+
+
 def test_blocks_of_a_large_group_link_like_one(spark, monkeypatch):
     monkeypatch.setattr(parity_join, "BLOCK_SHINGLES", 300)
     words = [f"w{i}" for i in range(60)]
