@@ -26,7 +26,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    # Workers are shared with the other stages, and what they keep stays beside those.
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), cache_bytes=32 << 20, encode_chars=1 << 19)
 
 
 STAGES = [
